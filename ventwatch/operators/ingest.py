@@ -138,19 +138,33 @@ def declarations(accepted_metrics: DataFrame) -> DataFrame:
     return births.unionByName(data)
 
 
-def metric_catalog(decls: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """One row per table: existing tables win, else the earliest declaration.
+def earliest_declarations(decls: DataFrame, previous: DataFrame | None = None) -> DataFrame:
+    """Per table, the earliest declaration in (recv_ts, msg_id, pos) order.
 
-    The earliest declaration in (recv_ts, msg_id, pos) order is found with a
-    ``min`` over a struct, which aggregates partially before the shuffle, so
-    each task sends at most one row per table.
+    ``previous`` is an earlier result of this function; merging with it gives
+    the same answer as aggregating all declarations at once, so a catalog can
+    be extended batch by batch.  The ``min`` over a struct aggregates
+    partially before the shuffle: each task sends at most one row per table.
     """
-    first = (decls.groupBy("table_name")
-             .agg(F.min(F.struct("recv_ts", "msg_id", "pos", "column_type", "source")).alias("f"))
-             .select("table_name", F.col("f.column_type").alias("column_type"),
-                     F.col("f.source").alias("source"),
-                     F.col("f.recv_ts").alias("first_recv_ts"),
-                     F.col("f.msg_id").alias("first_msg_id")))
+    rows = decls.select("table_name", F.col("recv_ts").alias("first_recv_ts"),
+                        F.col("msg_id").alias("first_msg_id"), F.col("pos").alias("first_pos"),
+                        "column_type", "source")
+    if previous is not None:
+        rows = rows.unionByName(previous.select(*rows.columns))
+    order = F.struct("first_recv_ts", "first_msg_id", "first_pos", "column_type", "source")
+    return (rows.groupBy("table_name").agg(F.min(order).alias("f"))
+            .select("table_name", "f.first_recv_ts", "f.first_msg_id", "f.first_pos",
+                    "f.column_type", "f.source"))
+
+
+def metric_catalog(decls: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """One row per table: existing tables win, else the earliest declaration."""
+    return catalog_from_earliest(earliest_declarations(decls), existing)
+
+
+def catalog_from_earliest(earliest: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+    """The metric catalog from :func:`earliest_declarations` and existing tables."""
+    first = earliest.select("table_name", "column_type", "source", "first_recv_ts", "first_msg_id")
     if existing is not None:
         old = (existing.where(F.col("table_name") != "")
                .select("table_name", "column_type", F.lit("existing").alias("source"),
