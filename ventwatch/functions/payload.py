@@ -22,6 +22,19 @@ from pyspark.sql import functions as F
 _STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _JSON_WS = "[ \\t\\n\\r]"
 
+
+def _nested(depth: int) -> str:
+    """Regex for bracket-balanced text (strings already collapsed) up to ``depth``."""
+    body = r"[^{}\[\]]*+"
+    for _ in range(depth):
+        body = r"(?:[^{}\[\]]++|\{" + body + r"\}|\[" + body + r"\])*+"
+    return body
+
+
+# One top-level object whose brackets balance within six levels of nesting;
+# deeper payloads fall back to an exact left-to-right depth count.
+_BALANCED_OBJECT = f"^{_JSON_WS}*\\{{" + _nested(6) + f"\\}}{_JSON_WS}*\\z"
+
 # Epoch seconds of 0001-01-01T00:00:00 and 9999-12-31T23:59:59 UTC.
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
@@ -41,22 +54,14 @@ def strict_object(payload: Column) -> Column:
 
     single = F.aggregate(chars, F.struct(F.lit(0).alias("d"), F.lit(0).alias("z")), step,
                          lambda acc: (acc["d"] == 0) & (acc["z"] == 1))
+    balanced = F.when(collapsed.rlike(_BALANCED_OBJECT), F.lit(True)).otherwise(single)
     ok = (parsed.isNotNull()
           & payload.rlike(f"^{_JSON_WS}*\\{{")
           & collapsed.rlike(f"\\}}{_JSON_WS}*\\z")
-          & single)
+          & balanced)
     return F.when(ok, parsed)
 
 
-def _kind_sql(x: str) -> str:
-    """SQL classifying the JSON kind of variant expression ``x``."""
-    s = f"schema_of_variant({x})"
-    return (f"CASE WHEN {x} IS NULL THEN 'null' WHEN {s} = 'VOID' THEN 'null' "
-            f"WHEN {s} = 'BOOLEAN' THEN 'bool' WHEN {s} = 'BIGINT' THEN 'int' "
-            f"WHEN {s} = 'DOUBLE' OR {s} LIKE 'DECIMAL%' THEN 'float' "
-            f"WHEN {s} = 'STRING' THEN 'string' ELSE 'other' END")
-
-
 def json_kind(x: Column) -> Column:
     """JSON kind of a variant: bool, int, float, string, null or other."""
     s = F.schema_of_variant(x)
@@ -99,37 +104,44 @@ def typed_metrics_sql(arr: str) -> str:
 
     Each element keeps its position, name (empty when not a string), dataType
     (null when not a string), the value's JSON kind, its text rendering, its
-    numeric and boolean forms, and ``valid``/``issue`` for strict checking.
+    numeric and boolean forms, and ``issue`` (null when the element passes
+    strict validation).  The work is staged so that each field is looked up
+    and classified once per element: the passes extract the four fields, take
+    their variant schemas, derive the value kind and build the typed struct.
     """
-    name = "try_variant_get(e, '$.name', 'variant')"
-    dtype = "try_variant_get(e, '$.dataType', 'variant')"
-    mts = "try_variant_get(e, '$.timestamp', 'variant')"
-    val = "try_variant_get(e, '$.value', 'variant')"
-    kind = _kind_sql(val)
-    name_is_str = f"schema_of_variant({name}) = 'STRING'"
-    dtype_is_str = f"schema_of_variant({dtype}) = 'STRING'"
-    ts_is_int = f"schema_of_variant({mts}) = 'BIGINT'"
-    value_double = f"CASE WHEN ({kind}) IN ('int', 'float') THEN try_variant_get({val}, '$', 'double') END"
+    fields = ("named_struct('pos', i, 'n', try_variant_get(e, '$.name', 'variant'), "
+              "'d', try_variant_get(e, '$.dataType', 'variant'), "
+              "'t', try_variant_get(e, '$.timestamp', 'variant'), "
+              "'v', try_variant_get(e, '$.value', 'variant'))")
+    schemas = ("named_struct('pos', w.pos, 'n', w.n, 'd', w.d, 'v', w.v, "
+               "'ns', schema_of_variant(w.n), 'ds', schema_of_variant(w.d), "
+               "'ts', schema_of_variant(w.t), 'vs', schema_of_variant(w.v))")
+    kind = ("CASE WHEN x.v IS NULL OR x.vs = 'VOID' THEN 'null' WHEN x.vs = 'BOOLEAN' THEN 'bool' "
+            "WHEN x.vs = 'BIGINT' THEN 'int' WHEN x.vs = 'DOUBLE' OR x.vs LIKE 'DECIMAL%' THEN 'float' "
+            "WHEN x.vs = 'STRING' THEN 'string' ELSE 'other' END")
+    classified = ("named_struct('pos', x.pos, 'n', x.n, 'ns', x.ns, 'd', x.d, 'ds', x.ds, "
+                  f"'ts', x.ts, 'v', x.v, 'k', {kind})")
     value_text = (
-        f"CASE ({kind}) WHEN 'bool' THEN CAST(try_variant_get({val}, '$', 'boolean') AS STRING) "
-        f"WHEN 'string' THEN try_variant_get({val}, '$', 'string') "
-        f"WHEN 'int' THEN CAST(try_variant_get({val}, '$', 'bigint') AS STRING) "
-        f"WHEN 'float' THEN format_string('%f', try_variant_get({val}, '$', 'double')) "
-        f"ELSE 'unknown_type' END")
+        "CASE y.k WHEN 'bool' THEN CAST(variant_get(y.v, '$', 'boolean') AS STRING) "
+        "WHEN 'string' THEN variant_get(y.v, '$', 'string') "
+        "WHEN 'int' THEN CAST(variant_get(y.v, '$', 'bigint') AS STRING) "
+        "WHEN 'float' THEN format_string('%f', try_variant_get(y.v, '$', 'double')) "
+        "ELSE 'unknown_type' END")
     issue = (
-        f"CASE WHEN NOT coalesce({name_is_str}, false) THEN 'metric name missing or not a string' "
-        f"WHEN NOT coalesce({ts_is_int}, false) THEN 'metric timestamp missing or not an integer' "
-        f"WHEN NOT coalesce({dtype_is_str}, false) THEN 'metric dataType missing or not a string' "
-        f"WHEN ({kind}) NOT IN ('bool', 'int', 'float', 'string') THEN 'metric value missing or not a scalar' "
-        f"END")
-    return (
-        f"transform({arr}, (e, i) -> named_struct("
-        f"'pos', i, "
-        f"'metric_name', CASE WHEN {name_is_str} THEN try_variant_get({name}, '$', 'string') ELSE '' END, "
-        f"'data_type', CASE WHEN {dtype_is_str} THEN try_variant_get({dtype}, '$', 'string') END, "
-        f"'value_kind', {kind}, "
+        "CASE WHEN NOT coalesce(y.ns = 'STRING', false) THEN 'metric name missing or not a string' "
+        "WHEN NOT coalesce(y.ts = 'BIGINT', false) THEN 'metric timestamp missing or not an integer' "
+        "WHEN NOT coalesce(y.ds = 'STRING', false) THEN 'metric dataType missing or not a string' "
+        "WHEN y.k NOT IN ('bool', 'int', 'float', 'string') THEN 'metric value missing or not a scalar' "
+        "END")
+    typed = (
+        "named_struct('pos', y.pos, "
+        "'metric_name', CASE WHEN y.ns = 'STRING' THEN variant_get(y.n, '$', 'string') ELSE '' END, "
+        "'data_type', CASE WHEN y.ds = 'STRING' THEN variant_get(y.d, '$', 'string') END, "
+        "'value_kind', y.k, "
         f"'value_text', {value_text}, "
-        f"'value_double', {value_double}, "
-        f"'value_long', CASE WHEN ({kind}) = 'int' THEN try_variant_get({val}, '$', 'bigint') END, "
-        f"'value_bool', CASE WHEN ({kind}) = 'bool' THEN try_variant_get({val}, '$', 'boolean') END, "
-        f"'issue', {issue}))")
+        "'value_double', CASE WHEN y.k IN ('int', 'float') THEN try_variant_get(y.v, '$', 'double') END, "
+        "'value_long', CASE WHEN y.k = 'int' THEN variant_get(y.v, '$', 'bigint') END, "
+        "'value_bool', CASE WHEN y.k = 'bool' THEN variant_get(y.v, '$', 'boolean') END, "
+        f"'issue', {issue})")
+    return (f"transform(transform(transform(transform({arr}, (e, i) -> {fields}), "
+            f"w -> {schemas}), x -> {classified}), y -> {typed})")

@@ -101,8 +101,10 @@ def explode_metrics(decoded: DataFrame, extra: list[str] | None = None) -> DataF
     """One row per metric of every parsed payload, in array order."""
     keep = ["msg_id", "recv_ts", "msg_type", "group_id", "node_id", "device_id", "payload_ts"]
     keep += [c for c in (extra or []) if c not in keep]
-    return (decoded.where(F.col("parse_ok") & F.col("metrics").isNotNull())
-            .select(*keep, F.inline("metrics")))
+    # A payload that does not parse has no metrics array, and ``inline`` of a
+    # null array yields no rows, so no filter (which would re-run the decode)
+    # is needed.
+    return decoded.select(*keep, F.inline("metrics"))
 
 
 def resolve_metric_schema(metrics: DataFrame) -> DataFrame:

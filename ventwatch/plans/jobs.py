@@ -82,8 +82,9 @@ def _ingest(spark, data_dir) -> IngestFrames:
     return IngestFrames.build(spark, raw_messages(spark, data_dir), table_catalog(spark, data_dir))
 
 
-def _metrics(spark, data_dir, types) -> DataFrame:
-    routed = ingest.routed_messages(raw_messages(spark, data_dir), types=types, dedup=False)
+def _metrics(spark, data_dir, types, dedup: bool = False) -> DataFrame:
+    """Exploded metrics; rules drop repeats on their small outputs instead."""
+    routed = ingest.routed_messages(raw_messages(spark, data_dir), types=types, dedup=dedup)
     return ingest.explode_metrics(ingest.decode_payloads(routed))
 
 
@@ -125,14 +126,14 @@ def validate_payloads(spark, data_dir):
 
 
 def explode_metrics(spark, data_dir):
-    m = _metrics(spark, data_dir, None).dropDuplicates(["msg_id", "pos"])
+    m = _metrics(spark, data_dir, None, dedup=True)
     return m.select("msg_id", "pos", "recv_ts", "msg_type", "group_id", "node_id", "device_id",
                     "payload_ts", "metric_name", "data_type", "value_kind", "value_text",
                     "value_double")
 
 
 def resolve_metric_schema(spark, data_dir):
-    m = ingest.resolve_metric_schema(_metrics(spark, data_dir, None)).dropDuplicates(["msg_id", "pos"])
+    m = ingest.resolve_metric_schema(_metrics(spark, data_dir, None, dedup=True))
     return m.select("msg_id", "pos", "metric_name", "table_name", "column_type", "value_column")
 
 
