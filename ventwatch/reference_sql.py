@@ -13,8 +13,18 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 
+COMMON_VIEWS = "common_views.sql.part"
+
+
 def all_sql() -> dict[str, str]:
-    """Query name to SQL text, for every reference SQL file."""
+    """Query name to SQL text, for every reference SQL file.
+
+    Files may start with ``{common}``, which stands for the shared views in
+    ``common_views.sql.part``: distinct messages, routing, the strict decode
+    and one row per metric.
+    """
     if not SQL_DIR.is_dir():
         return {}
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    common = (SQL_DIR / COMMON_VIEWS).read_text().strip()
+    return {p.stem: p.read_text().replace("{common}", common)
+            for p in sorted(SQL_DIR.glob("*.sql"))}
