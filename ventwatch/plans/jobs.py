@@ -79,7 +79,9 @@ def _checks(spark, data_dir, start, end):
 
 
 def _ingest(spark, data_dir) -> IngestFrames:
-    return IngestFrames.build(spark, raw_messages(spark, data_dir), table_catalog(spark, data_dir))
+    """The store path over NBIRTH and DDATA, the only types readings depend on."""
+    return IngestFrames.build(spark, raw_messages(spark, data_dir), table_catalog(spark, data_dir),
+                              types=ingest.STORE_TYPES)
 
 
 def _metrics(spark, data_dir, types, dedup: bool = False) -> DataFrame:
@@ -229,13 +231,13 @@ def approx_active_nodes_hourly(spark, data_dir):
 # ---------------------------------------------------------------- dashboard
 
 def _sensor(spark, data_dir) -> DataFrame:
-    return stage(_ingest(spark, data_dir).sensor_data(), spark, "sensor_data")
+    """sensor_data written partitioned by day, so time ranges prune day folders."""
+    return sensor_data(spark, data_dir)
 
 
 def _node_data(spark, data_dir) -> DataFrame:
-    routed = _routed(spark, data_dir, types=("NDATA",), dedup=True)
-    return stage(ingest.node_readings(ingest.explode_metrics(ingest.decode_payloads(routed))),
-                 spark, "node_data")
+    """node_data written partitioned by day, so time ranges prune day folders."""
+    return node_readings(spark, data_dir)
 
 
 def list_tables(spark, data_dir):
