@@ -56,9 +56,11 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_period(spark: SparkSession, data_dir: str) -> tuple[dt.datetime, dt.datetime]:
     """(UTC midnight at or before the first arrival, first UTC midnight at or after the last)."""
-    row = raw_messages(spark, data_dir).agg(F.min("recv_ts").alias("lo"),
-                                            F.max("recv_ts").alias("hi")).first()
-    lo, hi = as_utc(row["lo"]), as_utc(row["hi"])
+    row = raw_messages(spark, data_dir).agg(F.unix_micros(F.min("recv_ts")).alias("lo"),
+                                            F.unix_micros(F.max("recv_ts")).alias("hi")).first()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    lo = epoch + dt.timedelta(microseconds=row["lo"])
+    hi = epoch + dt.timedelta(microseconds=row["hi"])
     start = dt.datetime(lo.year, lo.month, lo.day, tzinfo=UTC)
     end = dt.datetime(hi.year, hi.month, hi.day, tzinfo=UTC)
     if end < hi:
