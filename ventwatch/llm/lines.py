@@ -1,7 +1,8 @@
 """Remove lines that nearly repeat elsewhere in the corpus, keeping one of each.
 
-A line's shingles are the ``SHINGLE`` characters from each word start on (from each
-character in scripts without spaces), after folding case and white space.  Its
+A line's shingles are the ``SHINGLE`` characters from each word start on, as far as
+the next word reaches, in lower case.  In scripts without spaces each character
+counts as a word.  Its
 MinHash signature is the ``MINIMA`` smallest shingle hashes in order, and each run
 of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 of
 1000 cases.  Lines with a band in common are compared exactly, and distributed
@@ -31,33 +32,41 @@ NEXT = 8
 MIN_WORDS = 5
 SIMILARITY = 0.8
 
-#: A place where a word starts, and the characters from there on.
-SHINGLES = (r"(?<=^|[ \p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])(?=([^ ].{0,%d}))" % (SHINGLE - 1))
 WORDS = r"[^\x20\x09-\x0D]+"
+#: Thai, Japanese and Chinese characters.
+UNSPACED = r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]"
+CONTENT = (rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{MIN_WORDS - 1}}}[^\x20\x09-\x0D]"
+           rf"|{UNSPACED}{{{MIN_WORDS}}}")
 
 
 def shingle_hashes(line: Column) -> Column:
     """The distinct hashes of a line's shingles, smallest first."""
-    folded = F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
-    shingles = F.regexp_extract_all(folded, F.lit(SHINGLES), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(shingles, lambda text: F.xxhash64(text))))
+    folded = F.lower(line)
+    spaced = F.when(folded.rlike(UNSPACED), F.regexp_replace(folded, f"({UNSPACED})", "$1 ")).otherwise(folded)
+
+    def hashes(words: Column) -> Column:
+        return F.transform(words, lambda word, i: F.xxhash64(
+            F.substring(F.concat_ws(" ", word, F.get(words, i + 1)), 1, SHINGLE)))
+
+    # as the only item of an array, the words are split once
+    each = F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), hashes)[0]
+    return F.sort_array(F.array_distinct(each))
 
 
 def content_lines(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, without short lines."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.col("line").rlike(rf"({WORDS}[\x20\x09-\x0D]+){{{MIN_WORDS - 1}}}{WORDS}")
-                   | F.col("line").rlike(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}]{10}"))
-            .withColumn("key", F.xxhash64("line")))
+            .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
 
-def similar_lines(lines: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between keys of similar lines; ``lines`` has ``key`` and ``line``."""
-    minima = F.slice(shingle_hashes(F.col("line")), 1, MINIMA)
-    signed = lines.select("key", minima.alias("minima"))
+def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between keys of similar lines.
+
+    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` with its ``minima``.
+    """
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1))),
                        lambda start: F.xxhash64(F.slice("minima", start, RUN)))
-    bands = checkpointed(signed.select("key", F.explode(runs).alias("band")))
+    bands = signed.select("key", F.explode(runs).alias("band"))
 
     shared = (bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where(F.col("first") != F.col("last")).select("band", "first"))
@@ -82,11 +91,12 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that another line already says."""
     lines = content_lines(docs)
-    places = checkpointed(lines.select("doc_id", "line_no", "key"))
+    minima = F.slice(shingle_hashes(F.col("line")), 1, MINIMA)
+    places = checkpointed(lines.select("doc_id", "line_no", "key", minima.alias("minima")))
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     firsts = places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"))
 
-    groups = connected_components(similar_lines(lines))
+    groups = connected_components(similar_lines(lines, places))
     keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left").select(
         "key", "first", "end", "component"))
     leaders = keyed.where("component is not null").groupBy("component").agg(F.min("first").alias("stays"))

@@ -47,25 +47,16 @@ def measured(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.array_remove(F.split(text, SPACES), "").alias("words"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    # every 3-word window's hash with its place, so that equal windows sort side by side
-    windows = F.sort_array(F.transform(
-        F.slice("words", 3, F.greatest(F.size("words"), F.lit(1))),
-        lambda third, i: F.struct(F.xxhash64(F.get("words", i), F.get("words", i + 1), third).alias("hash"),
-                                  i.alias("at"))))
-    rows = rows.select("doc_id", "text", "words", lines.alias("lines"), windows.alias("windows"))
-
-    def same(window: Column, other: Column) -> Column:
-        return F.coalesce(F.get("windows", other)["hash"] == window["hash"], F.lit(False))
-
-    repeated = F.filter("windows", lambda window, i: same(window, i - 1) | same(window, i + 1))
-    covered = F.array_distinct(F.flatten(F.transform(
-        repeated, lambda window: F.array(window["at"], window["at"] + 1, window["at"] + 2))))
+    hashes = F.transform(F.slice("words", 3, F.greatest(F.size("words"), F.lit(1))), lambda third, i:
+                         F.xxhash64(F.get("words", i), F.get("words", i + 1), third))
+    rows = rows.select("doc_id", "text", "words", lines.alias("lines"), hashes.alias("hashes"))
+    repeated = F.when(F.size(F.array_distinct("hashes")) < F.size("hashes"), _repeated_words("hashes")).otherwise(0)
     count = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.array_join("words", "")),
         "n_symbols": F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": F.size(covered),
+        "n_repeat_words": repeated,
         "n_lines": F.size("lines"),
         "n_capitals": F.length(F.regexp_replace("text", r"\P{Lu}+", "")),
         "n_distinct": F.size(F.array_distinct("words")),
@@ -73,6 +64,23 @@ def measured(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", *[value.cast("long").alias(name) for name, value in count.items()])
 
 
+def _repeated_words(hashes: str) -> Column:
+    """How many words lie in 3-word windows whose hash occurs more than once."""
+    # equal windows lie side by side once sorted, each with its place in the text
+    placed = F.sort_array(F.transform(hashes, lambda code, i: F.struct(code.alias("hash"), i.alias("at"))))
+
+    def covered(windows: Column) -> Column:
+        def same(window: Column, other: Column) -> Column:
+            return F.coalesce(F.get(windows, other)["hash"] == window["hash"], F.lit(False))
+
+        twice = F.filter(windows, lambda window, i: same(window, i - 1) | same(window, i + 1))
+        words = F.transform(twice, lambda window: F.sequence(window["at"], window["at"] + 2))
+        return F.size(F.array_distinct(F.flatten(words)))
+
+    # as the only item of an array, the sorted windows are worked out once
+    return F.transform(F.array(placed), covered)[0]
+
+
 def with_votes(counts: DataFrame) -> DataFrame:
     """Add a column per rule: 1 to keep, -1 to reject, 0 to abstain."""
     return counts.withColumns({
