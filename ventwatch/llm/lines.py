@@ -1,8 +1,8 @@
 """Remove lines that nearly repeat elsewhere in the corpus, keeping one of each.
 
-A line's shingles are the ``SHINGLE`` characters from each word start on, as far as
-the next word reaches, in lower case.  In scripts without spaces each character
-counts as a word.  Its
+A line's shingles are the characters from each word start on up to the ``BEYOND``-th
+of the next word, in lower case; in scripts without spaces each character counts as
+a word.  Its
 MinHash signature is the ``MINIMA`` smallest shingle hashes in order, and each run
 of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 of
 1000 cases.  Lines with a band in common are compared exactly, and distributed
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ventwatch.llm.links import checkpointed, connected_components
 from ventwatch.operators.common import bounded_broadcast
 
-SHINGLE = 10
+BEYOND = 4
 MINIMA, RUN = 8, 2
 NEXT = 8
 MIN_WORDS = 5
@@ -46,7 +46,7 @@ def shingle_hashes(line: Column) -> Column:
 
     def hashes(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.xxhash64(
-            F.substring(F.concat_ws(" ", word, F.get(words, i + 1)), 1, SHINGLE)))
+            word, F.substring(F.get(words, i + 1), 1, BEYOND)))
 
     # as the only item of an array, the words are split once
     each = F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), hashes)[0]
@@ -99,17 +99,20 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     groups = connected_components(similar_lines(lines, places))
     keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left").select(
         "key", "first", "end", "component"))
-    leaders = keyed.where("component is not null").groupBy("component").agg(F.min("first").alias("stays"))
-    repeated = (keyed.join(leaders, "component", "left")
-                .select("key", F.coalesce("stays", "first").alias("stays"), "end")
-                .where(F.col("stays") != F.col("end")).select("key", "stays"))
+    grouped = keyed.where("component is not null")
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("stays"))
+    stays = (grouped.join(leaders, "component").select("key", "stays", "end").unionByName(
+        keyed.where("component is null").select("key", F.col("first").alias("stays"), "end")))
+    repeated = stays.where(F.col("stays") != F.col("end")).select("key", "stays")
     gone = (places.join(repeated, "key").where(place != F.col("stays"))
             .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line_no").alias("_gone")))
 
-    all_lines = F.split("text", "\n")
-    left = F.transform(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone")),
-                       lambda i: F.get(all_lines, i))
+    def left(all_lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
+        return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
+
     joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
+        F.transform(F.array(F.split("text", "\n")), left)[0])  # as an array's only item, split once
     return (joined.withColumn("text", text)
             .where(F.col("_gone").isNull() | F.col("text").rlike(WORDS)).select(*docs.columns))
