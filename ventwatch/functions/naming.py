@@ -34,11 +34,6 @@ def table_name(metric_name: Column) -> Column:
     return F.regexp_replace(ascii_lower(rest), "[^a-z0-9_]", "_")
 
 
-def lookup_name(requested: Column) -> Column:
-    """Name used to look a table up: lowercased, characters outside a-z0-9_ deleted."""
-    return F.regexp_replace(ascii_lower(requested), "[^a-z0-9_]", "")
-
-
 def column_type(data_type: Column, value_kind: Column) -> Column:
     """Column type from the declared dataType, or from the value when it is empty."""
     expr = None

@@ -62,17 +62,6 @@ def strict_object(payload: Column) -> Column:
     return F.when(ok, parsed)
 
 
-def json_kind(x: Column) -> Column:
-    """JSON kind of a variant: bool, int, float, string, null or other."""
-    s = F.schema_of_variant(x)
-    return (F.when(x.isNull() | (s == "VOID"), F.lit("null"))
-            .when(s == "BOOLEAN", F.lit("bool"))
-            .when(s == "BIGINT", F.lit("int"))
-            .when((s == "DOUBLE") | s.startswith("DECIMAL"), F.lit("float"))
-            .when(s == "STRING", F.lit("string"))
-            .otherwise(F.lit("other")))
-
-
 def field(v: Column, name: str) -> Column:
     """Top-level field of an object variant, as a variant (null when absent)."""
     return F.try_variant_get(v, f"$.{name}", "variant")
@@ -94,11 +83,6 @@ def epoch_to_timestamp(value: Column, time_unit: str = "s") -> Column:
     return F.when(value.between(lo, hi), conv(value))
 
 
-def metrics_array(v: Column) -> Column:
-    """The ``metrics`` field as array<variant>, null when absent or not an array."""
-    return F.try_variant_get(v, "$.metrics", "array<variant>")
-
-
 def typed_metrics_sql(arr: str) -> str:
     """SQL turning a ``metrics`` array<variant> into an array of typed structs.
 

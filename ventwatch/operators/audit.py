@@ -83,7 +83,7 @@ def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "i
     if min_level not in LEVELS:
         raise ValueError(f"min_level must be one of {LEVELS}, not {min_level!r}")
     m, msgs = frames.metrics, frames.messages
-    sessions = frames.sessions()
+    sessions = stage(frames.sessions(), frames.spark, "sessions")
     deaths = lifecycle.node_deaths(sessions, min_uptime_minutes)
     parts = [
         _audit(rules.birth_control_metrics(m, dedup=False), "recv_ts", "security", "info",
@@ -136,8 +136,8 @@ def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "i
 def write_audit(audit: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write the audit table partitioned by channel and UTC day of ``ts``."""
     (audit.withColumn("day", utc_day(F.col("ts")))
-     .repartitionByRange("channel", "day", "ts").sortWithinPartitions("channel", "day", "ts")
-     .write.mode(mode).partitionBy("channel", "day").parquet(path))
+     .repartition("channel", "day", F.hour("ts")).sortWithinPartitions("channel", "day", "ts")
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("channel", "day").parquet(path))
 
 
 def audit_counts_daily(audit: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def node_health_summary(frames: MonitorFrames) -> DataFrame:
         F.count(F.when(t == "NDEATH", 1)).alias("deaths"),
         F.count(F.when(t.isin(*rules.PARSED_TYPES) & ~F.col("parse_ok"), 1)).alias("parse_failures"),
         F.min("recv_ts").alias("first_ts"), F.max("recv_ts").alias("last_ts"))
-    sessions = frames.sessions()
+    sessions = stage(frames.sessions(), frames.spark, "sessions")
     unexpected = (lifecycle.node_deaths(sessions).where(F.col("unexpected"))
                   .groupBy("node_id").agg(F.count(F.lit(1)).alias("unexpected_deaths")))
     unregistered = (lifecycle.unregistered_data(frames.messages, sessions, frames.bucket_seconds)

@@ -19,8 +19,3 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def first_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop repeated deliveries: rows equal in ``keys`` are copies of one row."""
-    return df.dropDuplicates(keys)

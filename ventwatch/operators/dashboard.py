@@ -65,10 +65,15 @@ def list_tables(catalog: DataFrame) -> DataFrame:
     return catalog.select("table_name", "column_type", "value_column").orderBy("table_name")
 
 
+def lookup_name(table: str) -> str:
+    """The catalog name a requested name stands for: lower case, other characters dropped."""
+    return re.sub(r"[^a-z0-9_]", "", table.translate(str.maketrans(
+        "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
+
+
 def resolve_table(catalog_names: set[str], table: str) -> str:
     """The catalog table a requested name looks up, or ``KeyError``."""
-    wanted = re.sub(r"[^a-z0-9_]", "", table.translate(str.maketrans(
-        "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
+    wanted = lookup_name(table)
     if wanted not in catalog_names:
         raise KeyError(f"metric table {wanted!r} (requested as {table!r}) does not exist")
     return wanted
@@ -219,3 +224,40 @@ __all__ = [
     "recent_rows", "recent_sensor_data", "resolve_table", "sensor_timeseries",
     "series_datapoints", "series_label",
 ]
+
+
+def panel_datapoints(sensor: DataFrame, nodes: DataFrame, from_ms=None, to_ms=None, now=None) -> DataFrame:
+    """Every datapoint of a whole dashboard in a range, both ends included.
+
+    Sensor readings, node metrics with a value, and alarm counts, each with the
+    ``target`` label of its series.
+    """
+    lo, hi = resolve_range(from_ms, to_ms, now)
+
+    def label(*ids: str) -> Column:
+        names = F.array_join(F.array_compact(F.array(*ids)), "/")
+        return F.when(F.coalesce("node_id", F.lit("")) == "", F.col("metric_name")).otherwise(
+            F.concat("metric_name", F.lit(" ("), names, F.lit(")")))
+
+    nobody = F.lit(None).cast("string")
+    time_ms = F.unix_millis("timestamp").alias("time_ms")
+    readings = _time_window(sensor, lo, hi).select(
+        F.lit("sensor_data").alias("source"), label("node_id", "device_id").alias("target"), "metric_name",
+        "node_id", "device_id", time_ms, F.col("metric_value").alias("value"))
+    metrics = _time_window(nodes.where("metric_value is not null"), lo, hi).select(
+        F.lit("node_data").alias("source"), label("node_id").alias("target"), "metric_name",
+        "node_id", nobody.alias("device_id"), time_ms, F.col("metric_value").alias("value"))
+    alarms = _time_window(nodes.where("is_alarm"), lo, hi).groupBy("timestamp").count().select(
+        F.lit("alarms").alias("source"), F.lit("Alarms").alias("target"), nobody.alias("metric_name"),
+        nobody.alias("node_id"), nobody.alias("device_id"), time_ms, F.col("count").cast("double").alias("value"))
+    return readings.unionByName(metrics).unionByName(alarms)
+
+
+def sensor_rollup_hourly(sensor: DataFrame) -> DataFrame:
+    """One row per sensor and UTC hour of payload time with its readings summed up."""
+    hour = F.timestamp_micros(F.unix_micros("timestamp") - F.pmod(F.unix_micros("timestamp"), F.lit(3_600_000_000)))
+    value = F.col("metric_value")
+    return sensor.groupBy("metric_name", "node_id", "device_id", hour.alias("hour_start")).agg(
+        F.count("*").alias("readings"), F.min(value).alias("min_value"), F.max(value).alias("max_value"),
+        F.avg(value).alias("avg_value"),
+        F.max_by(value, F.struct("timestamp", "msg_id", "pos")).alias("last_value"))

@@ -205,3 +205,30 @@ __all__ = [
     "node_deaths", "node_sessions", "registered_node_counts", "registered_nodes", "stale_nodes",
     "unregistered_data",
 ]
+
+
+def node_uptime_daily(sessions: DataFrame, last_micros: int) -> DataFrame:
+    """Registered seconds, births and deaths per node and UTC day.
+
+    Open sessions last until ``last_micros``, and every day from a node's first
+    birth to that time has a row.
+    """
+    day = 86_400_000_000
+    birth = F.unix_micros("birth_ts")
+    spans = sessions.select("node_id", "end_reason", birth.alias("start"),
+                            F.coalesce(F.unix_micros("end_ts"), F.lit(last_micros)).alias("end"))
+    start_day, end_day = F.floor(F.col("start") / day), F.floor(F.col("end") / day)
+    parts = (spans.select("*", F.explode(F.sequence(start_day, end_day)).alias("n"))
+             .select("node_id", "n",
+                     (F.least("end", (F.col("n") + 1) * day) - F.greatest("start", F.col("n") * day)).alias("micros"),
+                     (F.col("n") == start_day).cast("long").alias("births"),
+                     ((F.col("n") == end_day) & (F.coalesce("end_reason", F.lit("")) == "death"))
+                     .cast("long").alias("deaths")))
+    none = F.lit(0).cast("long")
+    grid = (spans.groupBy("node_id").agg(F.min(start_day).alias("first"))
+            .select("node_id", F.explode(F.sequence("first", F.lit(last_micros // day))).alias("n"))
+            .select("node_id", "n", none.alias("micros"), none.alias("births"), none.alias("deaths")))
+    return parts.unionByName(grid).groupBy("node_id", "n").agg(
+        F.sum("micros").alias("micros"), F.sum("births").alias("births"), F.sum("deaths").alias("deaths")).select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("n").cast("int")).alias("day"), "node_id",
+        (F.col("micros") / 1e6).alias("registered_seconds"), "births", "deaths")

@@ -83,14 +83,14 @@ def alarm_code_alerts(metrics: DataFrame, dedup: bool = True) -> DataFrame:
     """NDATA alarm codes whose value truncated toward zero is not 0 (security, error).
 
     Integers are used exactly; other numbers are truncated from their double
-    value.
+    value.  A code beyond 64 bits is reported with a null ``alarm_code``.
     """
     code = F.when(F.col("value_kind") == "int", F.col("value_long")) \
         .otherwise(F.col("value_double").try_cast("bigint"))
     return (metrics.where((F.col("msg_type") == "NDATA") & F.col("metric_name").contains(ALARMS_NAME)
                           & _numeric(metrics))
+            .where(F.coalesce(code != 0, F.abs("value_double") >= 1))
             .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", code.alias("alarm_code"))
-            .where(F.col("alarm_code").isNotNull() & (F.col("alarm_code") != 0))
             .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
 
 

@@ -12,6 +12,9 @@ the per-row check is a narrow higher-order function.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -87,21 +90,42 @@ def tagged_row_rejects(checked: DataFrame) -> DataFrame:
                     F.when(F.col("bad.num").isNull(), F.col("bad.text")).alias("bad_text")))
 
 
-def append_rows(checked: DataFrame, table: str, tag_keys: list[str],
-                field_types: dict[str, str]) -> DataFrame:
-    """Kept rows of ``table`` widened to ts, one column per tag key and field."""
+class StoreColumn(NamedTuple):
+    """Where a tag or field of the rows is stored, and as DOUBLE or STRING."""
+
+    name: str
+    source: str
+    is_field: bool
+    kind: str
+
+
+def column_plan(wanted: Sequence[tuple[str, str, str]], stored: Mapping[str, str]) -> list[StoreColumn]:
+    """Store columns for ``(name, kind, type)`` triples, given a table's ``stored`` types.
+
+    A stored column keeps its type.  Column names cannot differ in case alone, so a
+    name that would is numbered (``Price_2``), the same way on every append.
+    """
+    taken = {name.lower(): name for name in ("ts", "day", *stored)}
+    plan = []
+    for source, kind, column_type in wanted:
+        base = source if kind == "tag" or source not in {c.name for c in plan if not c.is_field} else f"{source}_field"
+        name, n = base, 1
+        while taken.get(name.lower(), name) != name or name in ("ts", "day"):
+            n += 1
+            name = f"{base}_{n}"
+        taken[name.lower()] = name
+        if name in stored:
+            column_type = "DOUBLE" if stored[name] == "double" else "STRING"
+        plan.append(StoreColumn(name, source, kind == "field", column_type))
+    return plan
+
+
+def append_rows(checked: DataFrame, table: str, plan: Sequence[StoreColumn]) -> DataFrame:
+    """Kept rows of ``table`` widened to ts and one column per entry of ``plan``."""
     kept = checked.where((F.col("table_name") == table) & F.col("bad").isNull())
-    tag_map = F.map_from_entries("tags")
-    num_map = F.map_from_entries(F.transform("fields", lambda f: F.struct(f["name"], f["num"])))
-    text_map = F.map_from_entries(F.transform("fields", lambda f: F.struct(f["name"], f["text"])))
-    cols = [F.col("ts")]
-    names = {"ts"}
-    for key in tag_keys:
-        cols.append(F.try_element_at(tag_map, F.lit(key)).alias(key))
-        names.add(key)
-    for name, ctype in field_types.items():
-        alias = name if name not in names else f"{name}_field"
-        src = num_map if ctype == "DOUBLE" else text_map
-        cols.append(F.try_element_at(src, F.lit(name)).cast(
-            "double" if ctype == "DOUBLE" else "string").alias(alias))
-    return kept.select(*cols)
+    tags = F.map_from_entries("tags")
+    numbers, texts = (F.map_from_entries(F.transform("fields", lambda f: F.struct(f["name"], f[part])))
+                      for part in ("num", "text"))
+    return kept.select("ts", *[
+        F.try_element_at(tags if not column.is_field else numbers if column.kind == "DOUBLE" else texts,
+                         F.lit(column.source)).alias(column.name) for column in plan])

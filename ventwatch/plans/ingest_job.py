@@ -11,14 +11,15 @@ Plan shape:
    one row per table per task), stage it, and broadcast it after checking its
    row count.
 4. Derive readings, rejects, receipts, node_data and sensor_data from the
-   staged table; readings are range-partitioned on (table_name, day,
-   timestamp) so a busy table-day is split across tasks and files are sorted
-   by time for row-group skipping.
+   staged table; readings are partitioned on (table_name, day, hour) so a busy
+   table-day is split across tasks and files are sorted by time for row-group
+   skipping.  Receipts and sensor_data come from the readings as written.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,19 +96,17 @@ class IngestFrames:
 def write_readings(readings: DataFrame, path: str, mode: str = "overwrite",
                    dynamic: bool = False) -> None:
     """Write readings partitioned by table_name and day, sorted by time."""
-    keys = ["table_name", "day", "timestamp"]
-    writer = (readings.select(*schemas.READING_COLUMNS)
-              .repartitionByRange(*keys).sortWithinPartitions(*keys, "msg_id", "pos")
-              .write.mode(mode))
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("table_name", "day").parquet(path)
+    (readings.select(*schemas.READING_COLUMNS)
+     .repartition("table_name", "day", F.hour("timestamp"))
+     .sortWithinPartitions("table_name", "day", "timestamp", "msg_id", "pos")
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy("table_name", "day").parquet(path))
 
 
 def write_by_day(df: DataFrame, path: str, ts_col: str = "timestamp", mode: str = "overwrite") -> None:
     """Write a long table partitioned by its ``day`` column, sorted by time."""
-    (df.repartitionByRange("day", ts_col).sortWithinPartitions("day", ts_col)
-     .write.mode(mode).partitionBy("day").parquet(path))
+    (df.repartition("day", F.hour(ts_col)).sortWithinPartitions("day", ts_col)
+     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
 
 
 def ingest_messages(spark: SparkSession, raw_messages: DataFrame, table_catalog: DataFrame | None,
@@ -123,11 +122,12 @@ def ingest_messages(spark: SparkSession, raw_messages: DataFrame, table_catalog:
     paths = {name: f"{out.rstrip('/')}/{name}" for name in
              ("readings", "catalog", "rejects", "receipts", "node_data", "sensor_data")}
     write_readings(frames.readings(), paths["readings"])
-    frames.catalog.coalesce(1).write.mode("overwrite").parquet(paths["catalog"])
+    stored = read_readings(spark, paths["readings"])
+    frames.catalog.write.mode("overwrite").parquet(paths["catalog"])
     frames.rejects().write.mode("overwrite").parquet(paths["rejects"])
-    frames.receipts().write.mode("overwrite").parquet(paths["receipts"])
+    ingest.ingest_receipts(frames.validated, stored).write.mode("overwrite").parquet(paths["receipts"])
     write_by_day(frames.node_data(), paths["node_data"])
-    write_by_day(frames.sensor_data(), paths["sensor_data"])
+    write_by_day(ingest.sensor_data(stored), paths["sensor_data"])
     return paths
 
 
@@ -141,17 +141,26 @@ def reingest_days(spark: SparkSession, raw_messages: DataFrame, table_catalog: D
     """Rebuild the readings of payload days ``from_day``..``to_day`` in place.
 
     The catalog is built from the whole message history; readings are
-    recomputed only for messages whose payload day lies in the range and
-    written with dynamic partition overwrite, so only the day partitions that
-    receive rows are replaced and a rerun gives the same table.  Returns the
-    rebuilt rows.
+    recomputed only for messages whose payload day lies in the range.  Their
+    partitions are replaced, and partitions in the range that no longer have
+    rows, say because a table changed its type, are overwritten with none.
+    Returns the rebuilt rows.
     """
-    frames = IngestFrames.build(spark, raw_messages, table_catalog, time_unit)
-    day = utc_day(F.col("payload_ts"))
-    in_range = day.between(F.lit(str(from_day)).cast("date"), F.lit(str(to_day)).cast("date"))
-    ranged = IngestFrames(spark, frames.decoded.where(in_range), frames.catalog)
-    rebuilt = ranged.readings()
-    write_readings(rebuilt, readings_path, mode="overwrite", dynamic=True)
-    return (read_readings(spark, readings_path)
-            .where(F.col("day").between(F.lit(str(from_day)).cast("date"),
-                                        F.lit(str(to_day)).cast("date"))))
+    frames = IngestFrames.build(spark, raw_messages, table_catalog, time_unit, types=ingest.STORE_TYPES)
+
+    def in_range(day):
+        return day.between(F.lit(str(from_day)).cast("date"), F.lit(str(to_day)).cast("date"))
+
+    ranged = IngestFrames(spark, frames.decoded.where(in_range(utc_day(F.col("payload_ts")))), frames.catalog)
+    rebuilt = stage(ranged.readings().select(*schemas.READING_COLUMNS), spark, "rebuilt")
+    write_readings(rebuilt, readings_path, dynamic=True)
+
+    keys = ["table_name", "day"]
+    folder = F.regexp_extract(F.input_file_name(), "^(.*)/[^/]*$", 1)
+    stale = (read_readings(spark, readings_path).where(in_range(F.col("day")))
+             .select(*keys, folder.alias("folder")).distinct()
+             .join(rebuilt.select(*keys).distinct(), keys, "left_anti").select("folder").distinct())
+    nothing = rebuilt.drop(*keys).limit(0)
+    for row in stale.collect():  # table-days that vanished, named by folder
+        nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
+    return rebuilt

@@ -18,15 +18,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ventwatch import sources
+from ventwatch import schemas, sources
 from ventwatch.functions.timecols import UTC, as_utc, utc_day
 from ventwatch.operators import (audit, dashboard, ingest, lifecycle, quality, registers, rules,
                                  subscriptions, tagged)
 from ventwatch.operators.common import bounded_broadcast
 from ventwatch.plans import ingest_job
 from ventwatch.plans.ingest_job import IngestFrames
-from ventwatch.session import stage, work_path
+from ventwatch.session import exists, stage, work_path
 
 # Default dashboard panels.
 PANEL_TABLE = "Room_Temperature"
@@ -68,7 +69,10 @@ def reporting_period(spark: SparkSession, data_dir: str) -> tuple[dt.datetime, d
     return start, end
 
 
-def _now(spark, data_dir, now):
+def _now(spark, data_dir, now, *bounds):
+    """The time to look back from; a range with both ends needs none."""
+    if bounds and None not in bounds:
+        return None
     return as_utc(now) if now is not None else reporting_period(spark, data_dir)[1]
 
 
@@ -96,8 +100,16 @@ def _routed(spark, data_dir, types=None, dedup=False) -> DataFrame:
     return ingest.routed_messages(raw_messages(spark, data_dir), types=types, dedup=dedup)
 
 
-def _catalog_names(frames: IngestFrames) -> set[str]:
-    return {r["table_name"] for r in frames.catalog.select("table_name").collect()}
+def _catalog_names(frames: IngestFrames, table: str) -> set[str]:
+    """The catalog's names that a requested table could mean: itself, or none."""
+    wanted = dashboard.lookup_name(table)
+    found = frames.catalog.where(F.col("table_name").isin(wanted, table)).select("table_name").distinct()
+    return {r["table_name"] for r in found.collect()}
+
+
+def _read_back(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
+    """A table as just written; the schema is given, so an empty one reads as well."""
+    return spark.read.schema(written.schema).parquet(path)
 
 
 # ------------------------------------------------------------------ sources
@@ -144,7 +156,9 @@ def resolve_metric_schema(spark, data_dir):
 # ------------------------------------------------------------------- ingest
 
 def birth_schemas(spark, data_dir):
-    return ingest.birth_schemas(_ingest(spark, data_dir).resolved)
+    births = _routed(spark, data_dir, types=("NBIRTH",))
+    decoded = ingest.annotate_validation(ingest.decode_payloads(births).drop("payload"))
+    return ingest.birth_schemas(IngestFrames(spark, decoded, None).resolved)
 
 
 def metric_catalog(spark, data_dir):
@@ -165,12 +179,11 @@ def ingest_receipts(spark, data_dir):
 
 def node_readings(spark, data_dir, out: str | None = None):
     """node_data, written partitioned by day and read back."""
-    routed = _routed(spark, data_dir, types=("NDATA",), dedup=True)
-    nd = ingest.node_readings(ingest.explode_metrics(ingest.decode_payloads(routed)))
+    nd = _node_data(spark, data_dir)
     path = out or work_path(spark, "node_data")
     ingest_job.write_by_day(nd, path)
-    return spark.read.parquet(path).select("timestamp", "day", "node_id", "metric_name",
-                                           "metric_value", "is_alarm", "msg_id", "pos")
+    return _read_back(spark, path, nd).select("timestamp", "day", "node_id", "metric_name",
+                                              "metric_value", "is_alarm", "msg_id", "pos")
 
 
 def sensor_data(spark, data_dir, out: str | None = None):
@@ -178,13 +191,13 @@ def sensor_data(spark, data_dir, out: str | None = None):
     sd = _ingest(spark, data_dir).sensor_data()
     path = out or work_path(spark, "sensor_data")
     ingest_job.write_by_day(sd, path)
-    return spark.read.parquet(path).select("timestamp", "day", "node_id", "device_id",
-                                           "metric_name", "metric_value", "msg_id", "pos")
+    return _read_back(spark, path, sd).select("timestamp", "day", "node_id", "device_id",
+                                              "metric_name", "metric_value", "msg_id", "pos")
 
 
 def metric_table(spark, data_dir, table_name: str = PANEL_METRIC_TABLE):
     frames = _ingest(spark, data_dir)
-    return ingest.metric_table(frames.readings(), _catalog_names(frames), table_name)
+    return ingest.metric_table(frames.readings(), _catalog_names(frames, table_name), table_name)
 
 
 def ingest_messages(spark, data_dir, out: str | None = None):
@@ -192,7 +205,7 @@ def ingest_messages(spark, data_dir, out: str | None = None):
     path = out or work_path(spark, "store")
     paths = ingest_job.ingest_messages(spark, raw_messages(spark, data_dir),
                                        table_catalog(spark, data_dir), path)
-    return ingest_job.read_readings(spark, paths["readings"]).select(*ingest_job.schemas.READING_COLUMNS)
+    return ingest_job.read_readings(spark, paths["readings"]).select(*schemas.READING_COLUMNS)
 
 
 def reingest_days(spark, data_dir, from_day: str = REINGEST_FROM_DAY, to_day: str = REINGEST_TO_DAY,
@@ -232,14 +245,20 @@ def approx_active_nodes_hourly(spark, data_dir):
 
 # ---------------------------------------------------------------- dashboard
 
-def _sensor(spark, data_dir) -> DataFrame:
-    """sensor_data written partitioned by day, so time ranges prune day folders."""
-    return sensor_data(spark, data_dir)
+# Each query takes the path of a store that ingest_messages wrote and prunes its
+# day folders.  Without one it works on the raw messages and writes no table.
 
+def _sensor(spark, data_dir, store: str | None = None) -> DataFrame:
+    if store:
+        return spark.read.schema(schemas.SENSOR_DATA).parquet(f"{store.rstrip('/')}/sensor_data")
+    return _ingest(spark, data_dir).sensor_data()
 
-def _node_data(spark, data_dir) -> DataFrame:
-    """node_data written partitioned by day, so time ranges prune day folders."""
-    return node_readings(spark, data_dir)
+
+def _node_data(spark, data_dir, store: str | None = None) -> DataFrame:
+    if store:
+        return spark.read.schema(schemas.NODE_DATA).parquet(f"{store.rstrip('/')}/node_data")
+    routed = _routed(spark, data_dir, types=("NDATA",), dedup=True)
+    return ingest.node_readings(ingest.explode_metrics(ingest.decode_payloads(routed)))
 
 
 def list_tables(spark, data_dir):
@@ -248,62 +267,83 @@ def list_tables(spark, data_dir):
 
 def recent_rows(spark, data_dir, table: str = PANEL_TABLE, hours: int = 24, limit: int = 100, now=None):
     frames = _ingest(spark, data_dir)
-    return dashboard.recent_rows(frames.readings(), _catalog_names(frames), table, hours, limit,
+    return dashboard.recent_rows(frames.readings(), _catalog_names(frames, table), table, hours, limit,
                                  _now(spark, data_dir, now))
 
 
-def recent_sensor_data(spark, data_dir, hours: int = 24, limit: int = 100, device_id=None, now=None):
-    return dashboard.recent_sensor_data(_sensor(spark, data_dir), hours, limit, device_id,
+def recent_sensor_data(spark, data_dir, hours: int = 24, limit: int = 100, device_id=None, now=None,
+                       store: str | None = None):
+    return dashboard.recent_sensor_data(_sensor(spark, data_dir, store), hours, limit, device_id,
                                         _now(spark, data_dir, now))
 
 
 def sensor_timeseries(spark, data_dir, metric_name: str = PANEL_SENSOR_METRIC, node_id=PANEL_NODE,
-                      device_id=None, from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None):
-    return dashboard.sensor_timeseries(_sensor(spark, data_dir), metric_name, node_id, device_id,
-                                       from_ms, to_ms, _now(spark, data_dir, now))
+                      device_id=None, from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None,
+                      store: str | None = None):
+    return dashboard.sensor_timeseries(_sensor(spark, data_dir, store), metric_name, node_id, device_id,
+                                       from_ms, to_ms, _now(spark, data_dir, now, from_ms, to_ms))
 
 
 def node_timeseries(spark, data_dir, metric_name: str = PANEL_NODE_METRIC, node_id=None,
-                    from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None):
-    return dashboard.node_timeseries(_node_data(spark, data_dir), metric_name, node_id, from_ms,
-                                     to_ms, _now(spark, data_dir, now))
+                    from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None,
+                    store: str | None = None):
+    return dashboard.node_timeseries(_node_data(spark, data_dir, store), metric_name, node_id, from_ms,
+                                     to_ms, _now(spark, data_dir, now, from_ms, to_ms))
 
 
 def series_datapoints(spark, data_dir, metric_name: str = PANEL_SENSOR_METRIC, node_id=PANEL_NODE,
-                      device_id=None, from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None):
-    return dashboard.series_datapoints(spark, _sensor(spark, data_dir), metric_name, node_id,
-                                       device_id, from_ms, to_ms, _now(spark, data_dir, now))
+                      device_id=None, from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None,
+                      store: str | None = None):
+    return dashboard.series_datapoints(spark, _sensor(spark, data_dir, store), metric_name, node_id,
+                                       device_id, from_ms, to_ms, _now(spark, data_dir, now, from_ms, to_ms))
 
 
 def node_series_datapoints(spark, data_dir, metric_name: str = PANEL_NODE_METRIC, node_id=None,
-                           from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None):
-    return dashboard.node_series_datapoints(spark, _node_data(spark, data_dir), metric_name, node_id,
-                                            from_ms, to_ms, _now(spark, data_dir, now))
+                           from_ms=PANEL_FROM_MS, to_ms=PANEL_TO_MS, now=None,
+                           store: str | None = None):
+    return dashboard.node_series_datapoints(spark, _node_data(spark, data_dir, store), metric_name, node_id,
+                                            from_ms, to_ms, _now(spark, data_dir, now, from_ms, to_ms))
+
+
+def latest_readings(spark, data_dir, node_id=None, limit: int = 100, store: str | None = None):
+    return dashboard.latest_readings(_sensor(spark, data_dir, store), node_id, limit)
 
 
-def latest_readings(spark, data_dir, node_id=None, limit: int = 100):
-    return dashboard.latest_readings(_sensor(spark, data_dir), node_id, limit)
+def available_metrics(spark, data_dir, store: str | None = None):
+    return dashboard.available_metrics(_sensor(spark, data_dir, store), _node_data(spark, data_dir, store))
 
 
-def available_metrics(spark, data_dir):
-    return dashboard.available_metrics(_sensor(spark, data_dir), _node_data(spark, data_dir))
+def available_nodes(spark, data_dir, store: str | None = None):
+    return dashboard.available_nodes(_sensor(spark, data_dir, store))
 
 
-def available_nodes(spark, data_dir):
-    return dashboard.available_nodes(_sensor(spark, data_dir))
+def available_devices(spark, data_dir, node_id=None, store: str | None = None):
+    return dashboard.available_devices(_sensor(spark, data_dir, store), node_id)
 
 
-def available_devices(spark, data_dir, node_id=None):
-    return dashboard.available_devices(_sensor(spark, data_dir), node_id)
+def alarm_counts(spark, data_dir, from_ms=PANEL_FROM_MS, to_ms=ALARM_TO_MS, now=None,
+                 store: str | None = None):
+    return dashboard.alarm_counts(_node_data(spark, data_dir, store), from_ms, to_ms, _now(spark, data_dir, now, from_ms, to_ms))
 
 
-def alarm_counts(spark, data_dir, from_ms=PANEL_FROM_MS, to_ms=ALARM_TO_MS, now=None):
-    return dashboard.alarm_counts(_node_data(spark, data_dir), from_ms, to_ms, _now(spark, data_dir, now))
+def alarm_series(spark, data_dir, from_ms=PANEL_FROM_MS, to_ms=ALARM_TO_MS, now=None,
+                 store: str | None = None):
+    return dashboard.alarm_series(spark, _node_data(spark, data_dir, store), from_ms, to_ms,
+                                  _now(spark, data_dir, now, from_ms, to_ms))
 
 
-def alarm_series(spark, data_dir, from_ms=PANEL_FROM_MS, to_ms=ALARM_TO_MS, now=None):
-    return dashboard.alarm_series(spark, _node_data(spark, data_dir), from_ms, to_ms,
-                                  _now(spark, data_dir, now))
+def panel_datapoints(spark, store: str, from_ms=None, to_ms=None, now=None):
+    """A whole dashboard from the sensor_data and node_data of a store, and nothing else."""
+    return dashboard.panel_datapoints(_sensor(spark, "", store), _node_data(spark, "", store), from_ms, to_ms, now)
+
+
+def sensor_rollup_hourly(spark, data_dir, store: str | None = None, out: str | None = None):
+    """Hourly summary of every sensor, written partitioned by day and read back."""
+    rollup = dashboard.sensor_rollup_hourly(_sensor(spark, data_dir, store))
+    rollup = rollup.withColumn("day", utc_day(F.col("hour_start")))
+    path = out or work_path(spark, "sensor_rollup")
+    ingest_job.write_by_day(rollup, path, ts_col="hour_start")
+    return _read_back(spark, path, rollup).drop("day")
 
 
 # ------------------------------------------------------------------ monitor
@@ -362,6 +402,12 @@ def registered_nodes(spark, data_dir):
     return lifecycle.registered_nodes(_sessions(spark, data_dir))
 
 
+def node_uptime_daily(spark, data_dir):
+    """Registered time, births and deaths of every node on every day since its first birth."""
+    last = raw_messages(spark, data_dir).agg(F.max("recv_ts")).select(F.unix_micros("max(recv_ts)")).first()[0]
+    return lifecycle.node_uptime_daily(_sessions(spark, data_dir), last or 0)
+
+
 def unregistered_data(spark, data_dir):
     return lifecycle.unregistered_data(_routed(spark, data_dir, types=("NDATA",)),
                                        _sessions(spark, data_dir))
@@ -399,7 +445,8 @@ def audit_log(spark, data_dir, min_level: str = "info", start=None, end=None, ou
     log = audit.audit_log(_monitor(spark, data_dir), start, end, min_level)
     path = out or work_path(spark, "audit")
     audit.write_audit(log, path)
-    return spark.read.parquet(path).select(*ingest_job.schemas.AUDIT_COLUMNS)
+    return _read_back(spark, path, log.withColumn("day", utc_day(F.col("ts")))).select(
+        *schemas.AUDIT_COLUMNS)
 
 
 def audit_counts_daily(spark, data_dir, start=None, end=None):
@@ -425,10 +472,10 @@ def decode_registers(spark, data_dir):
 
 def unit_status(spark, data_dir, out: str | None = None):
     """Unit status per poll cycle, written partitioned by day and read back."""
-    status = registers.unit_status(_decoded_polls(spark, data_dir))
+    status = registers.unit_status(_decoded_polls(spark, data_dir)).withColumn("day", utc_day(F.col("cycle_ts")))
     path = out or work_path(spark, "unit_status")
-    ingest_job.write_by_day(status.withColumn("day", utc_day(F.col("cycle_ts"))), path, ts_col="cycle_ts")
-    return spark.read.parquet(path).drop("day")
+    ingest_job.write_by_day(status, path, ts_col="cycle_ts")
+    return _read_back(spark, path, status).drop("day")
 
 
 def register_error_counts(spark, data_dir):
@@ -455,16 +502,25 @@ def tagged_row_rejects(spark, data_dir):
 
 
 def append_tagged_rows(spark, data_dir, table: str = TAGGED_TABLE, out: str | None = None):
-    """Append the kept rows of ``table`` to a wide store table partitioned by day."""
+    """Append the kept rows of ``table`` to a wide store table partitioned by day.
+
+    A table that exists keeps its columns and their types; new columns are added.
+    """
     rows, stats = _tagged(spark, data_dir)
-    cols = (stats.where(F.col("table_name") == table)
-            .orderBy("first_ts", "kind", "first_pos", "column_name").collect())
-    tag_keys = [r["column_name"] for r in cols if r["kind"] == "tag"]
-    fields = {r["column_name"]: r["column_type"] for r in cols if r["kind"] == "field"}
-    checked = tagged.check_rows(rows.where(F.col("table_name") == table),
-                                bounded_broadcast(tagged.field_type_maps(stats)))
-    wide = tagged.append_rows(checked, table, tag_keys, fields)
     path = out or work_path(spark, f"store_{table}")
-    (wide.withColumn("day", utc_day(F.col("ts"))).repartitionByRange("day", "ts")
-     .sortWithinPartitions("day", "ts").write.mode("append").partitionBy("day").parquet(path))
-    return spark.read.parquet(path).select(*wide.columns)
+    stored = spark.read.option("mergeSchema", "true").parquet(path).drop("day") if exists(spark, path) else None
+    cols = (stats.where(F.col("table_name") == table)
+            .orderBy(F.desc("kind"), "first_ts", "first_pos", "column_name").collect())
+    plan = tagged.column_plan([(r["column_name"], r["kind"], r["column_type"]) for r in cols],
+                              dict(stored.dtypes) if stored is not None else {})
+    types = spark.createDataFrame([(table, {c.source: c.kind for c in plan if c.is_field})],
+                                  "table_name string, field_types map<string, string>")
+    checked = tagged.check_rows(rows.where(F.col("table_name") == table), F.broadcast(types))
+    wide = tagged.append_rows(checked, table, plan).withColumn("day", utc_day(F.col("ts")))
+    (wide.repartition("day", F.hour("ts")).sortWithinPartitions("day", "ts")
+     .write.mode("append").partitionBy("day").parquet(path))
+    whole = wide.schema
+    if stored is not None:
+        new = [field for field in wide.schema if field.name not in stored.columns]
+        whole = StructType([*stored.schema, *new])
+    return spark.read.schema(whole).parquet(path).drop("day")

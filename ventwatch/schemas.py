@@ -85,6 +85,28 @@ READINGS = T.StructType([
     T.StructField("pos", T.IntegerType()),
 ])
 
+SENSOR_DATA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("node_id", T.StringType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("metric_value", T.DoubleType()),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+])
+
+NODE_DATA = T.StructType([
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("node_id", T.StringType()),
+    T.StructField("metric_name", T.StringType()),
+    T.StructField("metric_value", T.DoubleType()),
+    T.StructField("is_alarm", T.BooleanType()),
+    T.StructField("msg_id", T.LongType()),
+    T.StructField("pos", T.IntegerType()),
+])
+
 READING_COLUMNS = [f.name for f in READINGS.fields]
 
 AUDIT = T.StructType([
@@ -102,9 +124,3 @@ AUDIT = T.StructType([
 ])
 
 AUDIT_COLUMNS = [f.name for f in AUDIT.fields]
-
-
-def same_columns(actual: T.StructType, expected: T.StructType) -> bool:
-    """True when both schemas have the same column names and types, in order."""
-    return [(f.name, f.dataType) for f in actual.fields] == [
-        (f.name, f.dataType) for f in expected.fields]

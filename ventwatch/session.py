@@ -2,8 +2,10 @@
 
 Jobs that must cut lineage or stage intermediate tables write them under the
 folder the cluster names in ``spark.checkpoint.dir``.  When that setting is
-absent (a laptop or a test run) a fresh folder under the system temporary
-directory is taken once per session and recorded in the setting.
+absent on a ``local`` master (a laptop or a test run) a fresh folder under the
+system temporary directory is taken once per session; on a cluster that is an
+error, because executors do not share the driver's disk.  ``drop_staged``
+removes what a run has staged once its results are no longer read.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -54,6 +55,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="ventwatch-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
@@ -66,6 +69,25 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ventwatch/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists in the session's file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+#: Folders this process has staged tables in.
+_staged: list[str] = []
+
+
+def drop_staged(spark: SparkSession) -> None:
+    """Remove the tables this process has staged; results that read them end here."""
+    while _staged:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_staged.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint root and read it back.
 
@@ -74,4 +96,5 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """
     path = work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)

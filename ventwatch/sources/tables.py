@@ -1,13 +1,14 @@
 """Readers for landed tables, always with a fixed schema and no inference.
 
-Parquet files are checked against the expected schema from their footers
-before any row is read, so a file whose columns or types differ fails the
+The footers of all Parquet files are merged and checked against the expected
+schema before any row is read, so a file with other columns or types fails the
 read instead of producing rows.  JSON lines are read in FAILFAST mode with the
 same schema.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,7 +27,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
                streaming: bool = False) -> DataFrame:
     """Read ``path`` with ``schema``; raise :class:`SchemaMismatch` if it differs."""
     if fmt == "parquet":
-        found = spark.read.parquet(path).schema
+        try:  # reads every file's footer, in Spark tasks
+            found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except SparkException as error:
+            raise SchemaMismatch(f"{path}: its files have columns of different types") from error
         if _strip_nullability(found) != _strip_nullability(schema):
             raise SchemaMismatch(
                 f"{path}: expected {schema.simpleString()}, found {found.simpleString()}")
