@@ -10,7 +10,9 @@ union-find joins the similar ones; of each group the line with the smallest docu
 id and line number stays.  Equal lines count as one throughout.
 
 In a band that very many lines share, each is compared with the first and with the
-next ``NEXT`` in order, which is every pair in bands of up to ``NEXT`` + 1 lines.
+next ``NEXT`` in order, which is every pair in bands of up to ``NEXT`` + 1 lines.  The
+order is that of the minima that follow the band's own, so in larger bands the lines
+that agree most stand side by side, and every band puts them in another order.
 
 Lines of fewer than ``MIN_WORDS`` words are structure, not content, and stay, as do
 blank ones.  A document that loses all its words goes; one that had none stays, null
@@ -64,14 +66,16 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
     ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` with its ``minima``.
     """
+    twice = F.concat("minima", "minima")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1))),
-                       lambda start: F.xxhash64(F.slice("minima", start, RUN)))
-    bands = signed.select("key", F.explode(runs).alias("band"))
+                       lambda start: F.struct(F.xxhash64(F.slice("minima", start, RUN)).alias("band"),
+                                              F.slice(twice, start + RUN, RUN).alias("beside")))
+    bands = signed.select("key", F.inline(runs))
 
     shared = (bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where(F.col("first") != F.col("last")).select("band", "first"))
     members = bands.join(bounded_broadcast(checkpointed(shared)), "band").distinct()
-    following = Window.partitionBy("band").orderBy("key").rowsBetween(1, NEXT)
+    following = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
     near = members.withColumn("next", F.collect_list("key").over(following))
     pairs = checkpointed(near.select("key", F.explode(F.array_append("next", F.col("first"))).alias("other"))
                          .where(F.col("key") != F.col("other"))
