@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ventwatch.llm.links import checkpointed, connected_components
 from ventwatch.operators.common import bounded_broadcast
+from ventwatch.session import stage
 
 BEYOND = 4
 MINIMA, RUN = 8, 2
@@ -64,7 +65,7 @@ def content_lines(docs: DataFrame) -> DataFrame:
 def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` between keys of similar lines.
 
-    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` with its ``minima``.
+    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` once, with its ``minima``.
     """
     twice = F.concat("minima", "minima")
     runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1))),
@@ -74,7 +75,7 @@ def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
     shared = (bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
               .where(F.col("first") != F.col("last")).select("band", "first"))
-    members = bands.join(bounded_broadcast(checkpointed(shared)), "band").distinct()
+    members = bands.join(bounded_broadcast(checkpointed(shared)), "band")
     following = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
     near = members.withColumn("next", F.collect_list("key").over(following))
     pairs = checkpointed(near.select("key", F.explode(F.array_append("next", F.col("first"))).alias("other"))
@@ -96,13 +97,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that another line already says."""
     lines = content_lines(docs)
     minima = F.slice(shingle_hashes(F.col("line")), 1, MINIMA)
-    places = checkpointed(lines.select("doc_id", "line_no", "key", minima.alias("minima")))
+    places = stage(lines.select("doc_id", "line_no", "key", minima.alias("minima")), docs.sparkSession, "lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
-    firsts = places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"))
+    firsts = stage(places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"),
+                                             F.first("minima").alias("minima")), docs.sparkSession, "distinct-lines")
 
-    groups = connected_components(similar_lines(lines, places))
-    keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left").select(
-        "key", "first", "end", "component"))
+    groups = connected_components(similar_lines(lines, firsts))
+    keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left")
+                         .where("component is not null or first != end")
+                         .select("key", "first", "end", "component"))
     grouped = keyed.where("component is not null")
     leaders = grouped.groupBy("component").agg(F.min("first").alias("stays"))
     stays = (grouped.join(leaders, "component").select("key", "stays", "end").unionByName(

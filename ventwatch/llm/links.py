@@ -47,12 +47,12 @@ def _large_star(edges: DataFrame) -> DataFrame:
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
     smallest = both.groupBy("u").agg(F.min("v").alias("m"))
     return (both.where("v > u").join(smallest, "u")
-            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")).distinct())
+            .select(F.col("v").alias("hi"), F.least("u", "m").alias("lo")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang a node and its smaller neighbours on the smallest of these."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    moved = (edges.join(smallest, "hi").where("lo != m")
-             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
-    return moved.unionAll(smallest.select("hi", F.col("m").alias("lo"))).distinct()
+    return (edges.join(smallest, "hi")
+            .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+                    F.col("m").alias("lo")).distinct())
