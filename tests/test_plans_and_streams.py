@@ -122,7 +122,9 @@ def test_stream_monitors_equal_batch(spark, sf001):
             for r in jobs.command_rate_alerts(spark, sf001, 1).collect() if r["window_end"] <= last}
     want |= {("data", r["window_start"], r["messages"])
              for r in jobs.data_rate_alerts(spark, sf001, 1).collect() if r["window_end"] <= last}
-    assert got == want
+    assert got == want and rates.count() == len(want)
+    again = stream_jobs.stream_rate_alerts(spark, data_dir, out=out, checkpoint=ckpt, command_limit=1, data_limit=1)
+    assert again.count() == len(want)  # a restart finds nothing new
     mon = stream_jobs.stream_node_monitor(spark, data_dir, max_files_per_trigger=2)
     unreg = {r["msg_id"] for r in mon.where(F.col("rule") == "unregistered_data").collect()}
     assert unreg == {r["msg_id"] for r in jobs.unregistered_data(spark, sf001).collect()}
