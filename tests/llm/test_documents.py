@@ -132,6 +132,11 @@ def test_line_dedup_keeps_one_of_each_group(spark):
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def signed_lines(frame):
+    hashes = lines.shingle_hashes(F.col("line"))
+    return frame.select("key", F.slice(hashes, 1, lines.MINIMA).alias("minima"), F.size(hashes).alias("n"))
+
+
 def test_line_bands_find_nearly_all_similar_lines(spark):
     rng = random.Random(6)
     pairs = []
@@ -142,11 +147,31 @@ def test_line_bands_find_nearly_all_similar_lines(spark):
             second[at] = words(rng, 1)
         pairs.append((" ".join(first), " ".join(second)))
     frame = spark.createDataFrame([(t,) for pair in pairs for t in pair], "line string").withColumn("key", F.xxhash64("line"))
-    signed = frame.withColumn("minima", F.slice(lines.shingle_hashes(F.col("line")), 1, lines.MINIMA))
+    signed = signed_lines(frame)
     sets = [tuple(map(set, pair)) for pair in zip(*[[r[0] for r in spark.createDataFrame(
         [(p[i],) for p in pairs], "line string").select(lines.shingle_hashes(F.col("line"))).collect()] for i in (0, 1)])]
     similar = sum(len(a & b) >= 0.8 * len(a | b) for a, b in sets)
-    assert lines.similar_lines(frame, signed).count() >= 0.98 * similar > 200
+    assert lines.line_groups(frame, signed).count() >= 0.98 * 2 * similar > 400
+
+
+def test_crowded_bands_lose_no_similar_lines(spark):
+    """Many variants that are similar to one line only, not to each other."""
+    rng = random.Random(8)
+    base = words(rng, 40).split()
+    texts = [" ".join(base)]
+    for _ in range(150):
+        variant = list(base)
+        for at in rng.sample(range(40), 2):
+            variant[at] = "".join(rng.choices("abcdefgh", k=9))
+        texts.append(" ".join(variant))
+    rng.shuffle(texts)
+    frame = spark.createDataFrame([(t,) for t in texts], "line string").withColumn("key", F.xxhash64("line"))
+    sets = {r.key: set(r.hashes) for r in frame.select(
+        "key", lines.shingle_hashes(F.col("line")).alias("hashes")).collect()}
+    hub = sets[frame.where(F.col("line") == " ".join(base)).first().key]
+    similar = sum(len(s & hub) >= 0.8 * len(s | hub) for s in sets.values())
+    got = lines.line_groups(frame, signed_lines(frame)).groupBy("component").count().agg(F.max("count")).first()[0]
+    assert got >= 0.97 * similar > 100
 
 
 def test_mixing_meets_targets(docs, rows):

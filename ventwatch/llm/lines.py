@@ -9,10 +9,11 @@ of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 o
 union-find joins the similar ones; of each group the line with the smallest document
 id and line number stays.  Equal lines count as one throughout.
 
-In a band that very many lines share, each is compared with the first and with the
-next ``NEXT`` in order, which is every pair in bands of up to ``NEXT`` + 1 lines.  The
-order is that of the minima that follow the band's own, so in larger bands the lines
-that agree most stand side by side, and every band puts them in another order.
+In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
+band's first line and the ``NEXT`` that follow it in the order of their other minima,
+which joins families of near copies cheaply.  Lines of such a band that are then still
+in different groups are compared wherever they share two more minima, with no limit on
+their number; lines already in one group need no further links.
 
 Lines of fewer than ``MIN_WORDS`` words are structure, not content, and stay, as do
 blank ones.  A document that loses all its words goes; one that had none stays, null
@@ -62,47 +63,112 @@ def content_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
 
-def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """Links ``a``, ``b`` between keys of similar lines.
+def _bands(signed: DataFrame, beside: Column) -> DataFrame:
+    """Each line once per band, with ``beside``, which may use ``start``, the band's place among its minima."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1)))
+    return (signed.select("key", "n", "minima", F.explode(starts).alias("start"))
+            .select("key", "n", F.xxhash64(F.slice("minima", F.col("start"), RUN)).alias("band"),
+                    beside.alias("beside")))
 
-    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` once, with its ``minima``.
-    """
-    twice = F.concat("minima", "minima")
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1))),
-                       lambda start: F.struct(F.xxhash64(F.slice("minima", start, RUN)).alias("band"),
-                                              F.slice(twice, start + RUN, RUN).alias("beside")))
-    bands = signed.select("key", F.inline(runs))
-
-    shared = (bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-              .where(F.col("first") != F.col("last")).select("band", "first"))
-    members = bands.join(bounded_broadcast(checkpointed(shared)), "band")
-    following = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
-    near = members.withColumn("next", F.collect_list("key").over(following))
-    pairs = checkpointed(near.select("key", F.explode(F.array_append("next", F.col("first"))).alias("other"))
-                         .where(F.col("key") != F.col("other"))
-                         .select(F.greatest("key", "other").alias("a"), F.least("key", "other").alias("b"))
-                         .distinct())
 
-    wanted = checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct())
-    sets = checkpointed(lines.join(bounded_broadcast(wanted), "key")
+def _shingle_sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``hashes`` of all shingles of the lines with these ``keys``."""
+    return checkpointed(lines.join(bounded_broadcast(checkpointed(keys.distinct())), "key")
                         .groupBy("key").agg(F.first("line").alias("line"))
                         .select("key", shingle_hashes(F.col("line")).alias("hashes")))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (keys ``a`` and ``b``) whose lines are similar, by their whole shingle sets."""
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
+    return (both.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common))
+            .select(*pairs.columns))
+
+
+def _like_sized(n: Column, m: Column) -> Column:
+    """Whether sets of these sizes can be similar at all."""
+    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+
+
+def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the keys of all lines that have a similar one.
+
+    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` once, with its
+    ``minima`` and ``n``, the number of its shingles.
+    """
+    following = F.slice(F.concat("minima", "minima"), F.col("start") + RUN, RUN)
+    bands = _bands(signed, following)
+    line = F.struct("key", "n")
+    shared = checkpointed(bands.groupBy("band").agg(F.min(line).alias("first"), F.max("key").alias("last"),
+                                                    F.count("*").alias("lines"))
+                          .where(F.col("first.key") != F.col("last")).select("band", "first", "lines"))
+    members = bands.join(bounded_broadcast(shared.select("band", "first")), "band")
+    after = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
+    near = members.withColumn("next", F.collect_list(line).over(after))
+    pairs = checkpointed(near.select("key", "n", F.explode(F.array_append("next", F.col("first"))).alias("other"))
+                         .where((F.col("key") != F.col("other.key")) & _like_sized(F.col("n"), F.col("other.n")))
+                         .select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b"))
+                         .distinct())
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    groups = checkpointed(connected_components(_similar(pairs, _shingle_sets(lines, ends))))
+
+    crowded = shared.where(F.col("lines") > NEXT + 1).select("band")
+    links = _links_apart(lines, signed, crowded, groups)
+    merged = checkpointed(connected_components(links.select("group_a", "group_b")))
+    roots = merged.select(F.col("node").alias("component"), F.col("component").alias("root"))
+    return (groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
+            .unionByName(merged.join(groups, "node", "left_anti")))
+
+
+def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
+    """Similar lines of ``crowded`` bands that share two more minima but no group yet.
+
+    Every such pair has an end outside the largest group that meets there, so only
+    these ends look for partners.  Shingles that no other line here has bound how
+    similar a line can be to any; what cannot reach the threshold is not paired.  ``group_a`` and ``group_b`` are the groups of ``a`` and ``b``.
+    """
+    others = F.concat(F.slice("minima", 1, F.col("start") - 1), F.slice("minima", F.col("start") + RUN, MINIMA))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    named = groups.join(sizes, "component").select(F.col("node").alias("key"), F.struct("size", "component").alias("group"))
+    alone = F.struct(F.lit(1).cast("long").alias("size"), F.col("key").alias("component"))
+    members = (_bands(signed, others).join(bounded_broadcast(crowded), "band")
+               .join(named, "key", "left").withColumn("group", F.coalesce("group", alone)))
+    ones = members.select("*", F.posexplode("beside").alias("i", "one"))
+    places = checkpointed(
+        ones.select("key", "n", "group", "band", "one", F.explode(F.slice("beside", F.col("i") + 2, MINIMA)).alias("two"))
+        .select("key", "n", "group", F.xxhash64("band", "one", "two").alias("place")))
+    mixed = (places.groupBy("place").agg(F.max("group").alias("main"), F.min("group").alias("other"))
+             .where(F.col("main") != F.col("other")).select("place", "main"))
+    met = checkpointed(places.join(mixed, "place"))
+    sets = _shingle_sets(lines, met.select("key"))
+    own = (sets.select("key", F.explode("hashes").alias("hash"))
+           .groupBy("hash").agg(F.min("key").alias("key"), F.count("*").alias("lines")).where("lines = 1")
+           .groupBy("key").agg(F.count("*").alias("own")))
+    met = met.join(own, "key", "left").fillna(0, ["own"])
+    a, b = met.where(F.col("group") != F.col("main")).alias("a"), met.alias("b")
+    apart = F.expr("a.place = b.place and a.group != b.group and (b.group = b.main or a.key < b.key)")
+    common = F.expr("least(a.n - a.own, b.n - b.own)")
+    pairs = checkpointed(
+        a.join(b, apart & (common >= SIMILARITY * F.expr("greatest(a.n + b.own, b.n + a.own)")))
+        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"),
+                F.col("a.group.component").alias("group_a"), F.col("b.group.component").alias("group_b")).distinct())
+    return _similar(pairs, sets)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that another line already says."""
     lines = content_lines(docs)
-    minima = F.slice(shingle_hashes(F.col("line")), 1, MINIMA)
-    places = stage(lines.select("doc_id", "line_no", "key", minima.alias("minima")), docs.sparkSession, "lines")
+    signature = F.transform(F.array(shingle_hashes(F.col("line"))), lambda hashes: F.struct(
+        F.slice(hashes, 1, MINIMA).alias("minima"), F.size(hashes).alias("n")))
+    places = stage(lines.select("doc_id", "line_no", "key", F.inline(signature)), docs.sparkSession, "lines")
     place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
     firsts = stage(places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"),
-                                             F.first("minima").alias("minima")), docs.sparkSession, "distinct-lines")
+                                             F.first("minima").alias("minima"), F.first("n").alias("n")),
+                   docs.sparkSession, "distinct-lines")
 
-    groups = connected_components(similar_lines(lines, firsts))
+    groups = line_groups(lines, firsts)
     keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left")
                          .where("component is not null or first != end")
                          .select("key", "first", "end", "component"))
