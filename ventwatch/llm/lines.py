@@ -35,6 +35,8 @@ MINIMA, RUN = 8, 2
 NEXT = 8
 MIN_WORDS = 5
 SIMILARITY = 0.8
+#: Shingle sets of up to this many hashes in all (8 bytes each) are sent to every executor.
+BROADCAST_HASHES = 2_000_000
 
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Thai, Japanese and Chinese characters.
@@ -80,6 +82,8 @@ def _shingle_sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The ``pairs`` (keys ``a`` and ``b``) whose lines are similar, by their whole shingle sets."""
+    if (sets.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_HASHES:
+        sets = F.broadcast(sets)
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b")), "b"))
     common = F.size(F.array_intersect("of_a", "of_b"))
@@ -115,11 +119,7 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     groups = checkpointed(connected_components(_similar(pairs, _shingle_sets(lines, ends))))
 
     crowded = shared.where(F.col("lines") > NEXT + 1).select("band")
-    links = _links_apart(lines, signed, crowded, groups)
-    merged = checkpointed(connected_components(links.select("group_a", "group_b")))
-    roots = merged.select(F.col("node").alias("component"), F.col("component").alias("root"))
-    return (groups.join(roots, "component", "left").select("node", F.coalesce("root", "component").alias("component"))
-            .unionByName(merged.join(groups, "node", "left_anti")))
+    return connected_components(groups.unionAll(_links_apart(lines, signed, crowded, groups)))
 
 
 def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
@@ -127,7 +127,7 @@ def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups
 
     Every such pair has an end outside the largest group that meets there, so only
     these ends look for partners.  Shingles that no other line here has bound how
-    similar a line can be to any; what cannot reach the threshold is not paired.  ``group_a`` and ``group_b`` are the groups of ``a`` and ``b``.
+    similar a line can be to any; what cannot reach the threshold is not paired.
     """
     others = F.concat(F.slice("minima", 1, F.col("start") - 1), F.slice("minima", F.col("start") + RUN, MINIMA))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
@@ -152,8 +152,7 @@ def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups
     common = F.expr("least(a.n - a.own, b.n - b.own)")
     pairs = checkpointed(
         a.join(b, apart & (common >= SIMILARITY * F.expr("greatest(a.n + b.own, b.n + a.own)")))
-        .select(F.col("a.key").alias("a"), F.col("b.key").alias("b"),
-                F.col("a.group.component").alias("group_a"), F.col("b.group.component").alias("group_b")).distinct())
+        .select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct())
     return _similar(pairs, sets)
 
 
