@@ -132,6 +132,13 @@ def test_line_dedup_keeps_one_of_each_group(spark):
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
 
+def test_line_dedup_sees_past_a_changed_letter(spark):
+    """The misspelt line is made up for the test."""
+    line = "Please read our privacy policy before you send us any message"
+    frame = spark.createDataFrame([(1, line), (2, line.replace("policy", "pilicy"))], "doc_id long, text string")
+    assert [tuple(r) for r in lines.without_repeated_lines(frame).collect()] == [(1, line)]
+
+
 def signed_lines(frame):
     hashes = lines.shingle_hashes(F.col("line"))
     return frame.select("key", F.slice(hashes, 1, lines.MINIMA).alias("minima"), F.size(hashes).alias("n"))

@@ -1,9 +1,8 @@
 """Remove lines that nearly repeat elsewhere in the corpus, keeping one of each.
 
-A line's shingles are the characters from each word start on up to the ``BEYOND``-th
-of the next word, in lower case; in scripts without spaces each character counts as
-a word.  Its
-MinHash signature is the ``MINIMA`` smallest shingle hashes in order, and each run
+A line's shingles are the ``SHINGLE`` characters from every position on, in lower case
+and with white space run together, so that one changed letter spoils only the few
+shingles around it.  A shorter line is one shingle.  Its MinHash signature is the ``MINIMA`` smallest shingle hashes in order, and each run
 of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 of
 1000 cases.  Lines with a band in common are compared exactly, and distributed
 union-find joins the similar ones; of each group the line with the smallest document
@@ -12,8 +11,8 @@ id and line number stays.  Equal lines count as one throughout.
 In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
 band's first line and the ``NEXT`` that follow it in the order of their other minima,
 which joins families of near copies cheaply.  Lines of such a band that are then still
-in different groups are compared wherever they share two more minima, with no limit on
-their number; lines already in one group need no further links.
+in different groups are all compared, with no limit on their number; lines already in
+one group need no further links.
 
 Lines of fewer than ``MIN_WORDS`` words are structure, not content, and stay, as do
 blank ones.  A document that loses all its words goes; one that had none stays, null
@@ -30,14 +29,16 @@ from ventwatch.llm.links import checkpointed, connected_components
 from ventwatch.operators.common import bounded_broadcast
 from ventwatch.session import stage
 
-BEYOND = 4
-MINIMA, RUN = 8, 2
+SHINGLE = 5
+MINIMA, RUN = 24, 4
 NEXT = 8
 MIN_WORDS = 5
 SIMILARITY = 0.8
-#: Shingle sets of up to this many hashes in all (8 bytes each) are sent to every executor.
+#: Shingle sets of up to this many hashes in all (4 bytes each) are sent to every executor.
 BROADCAST_HASHES = 2_000_000
 
+#: In UTF-32 every character has this many bytes, so that each is found without a search.
+WIDTH = 4
 WORDS = r"[^\x20\x09-\x0D]+"
 #: Thai, Japanese and Chinese characters.
 UNSPACED = r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]"
@@ -47,15 +48,15 @@ CONTENT = (rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{MIN_WO
 
 def shingle_hashes(line: Column) -> Column:
     """The distinct hashes of a line's shingles, smallest first."""
-    folded = F.lower(line)
-    spaced = F.when(folded.rlike(UNSPACED), F.regexp_replace(folded, f"({UNSPACED})", "$1 ")).otherwise(folded)
+    folded = F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t-\r]", " "))
 
-    def hashes(words: Column) -> Column:
-        return F.transform(words, lambda word, i: F.xxhash64(
-            word, F.substring(F.get(words, i + 1), 1, BEYOND)))
+    def hashes(chars: Column) -> Column:
+        last = F.greatest(F.octet_length(chars) - WIDTH * (SHINGLE - 1), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last, F.lit(WIDTH)), lambda start: F.hash(
+            F.substring(chars, start, F.lit(WIDTH * SHINGLE))))
 
-    # as the only item of an array, the words are split once
-    each = F.transform(F.array(F.array_remove(F.split(spaced, " "), "")), hashes)[0]
+    # as the only item of an array, the line is encoded once
+    each = F.transform(F.array(F.encode(folded, "UTF-32")), hashes)[0]
     return F.sort_array(F.array_distinct(each))
 
 
@@ -65,12 +66,12 @@ def content_lines(docs: DataFrame) -> DataFrame:
             .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
 
-def _bands(signed: DataFrame, beside: Column) -> DataFrame:
-    """Each line once per band, with ``beside``, which may use ``start``, the band's place among its minima."""
+def _bands(signed: DataFrame) -> DataFrame:
+    """Each line once per band, with ``beside``, the minimum that follows the band's."""
     starts = F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1)))
     return (signed.select("key", "n", "minima", F.explode(starts).alias("start"))
             .select("key", "n", F.xxhash64(F.slice("minima", F.col("start"), RUN)).alias("band"),
-                    beside.alias("beside")))
+                    F.get("minima", F.col("start") + RUN - 1).alias("beside")))
 
 
 def _shingle_sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
@@ -102,8 +103,7 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` once, with its
     ``minima`` and ``n``, the number of its shingles.
     """
-    following = F.slice(F.concat("minima", "minima"), F.col("start") + RUN, RUN)
-    bands = _bands(signed, following)
+    bands = _bands(signed)
     line = F.struct("key", "n")
     shared = checkpointed(bands.groupBy("band").agg(F.min(line).alias("first"), F.max("key").alias("last"),
                                                     F.count("*").alias("lines"))
@@ -123,32 +123,28 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
 
 
 def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Similar lines of ``crowded`` bands that share two more minima but no group yet.
+    """Similar lines of ``crowded`` bands that share no group yet.
 
     Every such pair has an end outside the largest group that meets there, so only
     these ends look for partners.  Shingles that no other line here has bound how
     similar a line can be to any; what cannot reach the threshold is not paired.
     """
-    others = F.concat(F.slice("minima", 1, F.col("start") - 1), F.slice("minima", F.col("start") + RUN, MINIMA))
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     named = groups.join(sizes, "component").select(F.col("node").alias("key"), F.struct("size", "component").alias("group"))
     alone = F.struct(F.lit(1).cast("long").alias("size"), F.col("key").alias("component"))
-    members = (_bands(signed, others).join(bounded_broadcast(crowded), "band")
-               .join(named, "key", "left").withColumn("group", F.coalesce("group", alone)))
-    ones = members.select("*", F.posexplode("beside").alias("i", "one"))
-    places = checkpointed(
-        ones.select("key", "n", "group", "band", "one", F.explode(F.slice("beside", F.col("i") + 2, MINIMA)).alias("two"))
-        .select("key", "n", "group", F.xxhash64("band", "one", "two").alias("place")))
-    mixed = (places.groupBy("place").agg(F.max("group").alias("main"), F.min("group").alias("other"))
-             .where(F.col("main") != F.col("other")).select("place", "main"))
-    met = checkpointed(places.join(mixed, "place"))
+    members = checkpointed(
+        _bands(signed).join(bounded_broadcast(crowded), "band").join(named, "key", "left")
+        .select("key", "n", F.coalesce("group", alone).alias("group"), "band"))
+    mixed = (members.groupBy("band").agg(F.max("group").alias("main"), F.min("group").alias("other"))
+             .where(F.col("main") != F.col("other")).select("band", "main"))
+    met = checkpointed(members.join(mixed, "band"))
     sets = _shingle_sets(lines, met.select("key"))
     own = (sets.select("key", F.explode("hashes").alias("hash"))
            .groupBy("hash").agg(F.min("key").alias("key"), F.count("*").alias("lines")).where("lines = 1")
            .groupBy("key").agg(F.count("*").alias("own")))
     met = met.join(own, "key", "left").fillna(0, ["own"])
     a, b = met.where(F.col("group") != F.col("main")).alias("a"), met.alias("b")
-    apart = F.expr("a.place = b.place and a.group != b.group and (b.group = b.main or a.key < b.key)")
+    apart = F.expr("a.band = b.band and a.group != b.group and (b.group = b.main or a.key < b.key)")
     common = F.expr("least(a.n - a.own, b.n - b.own)")
     pairs = checkpointed(
         a.join(b, apart & (common >= SIMILARITY * F.expr("greatest(a.n + b.own, b.n + a.own)")))
