@@ -127,7 +127,7 @@ def test_line_dedup_keeps_one_of_each_group(spark):
             (5, ""), (6, f"{line}\n{line}"), (7, words(rng, 50)), (7, "same id"), (None, line)]
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, line string")
     got = sorted(((r.doc_id, r.text) for r in lines.without_repeated_lines(frame).collect()), key=str)
-    second = docs[1][1].split("\n", 1)[1]
+    second = docs[1][1].split("\n")[1]
     assert got == sorted([docs[0], (2, second), docs[3], docs[4], docs[6], docs[7]], key=str)
     assert lines.without_repeated_lines(frame.limit(0)).count() == 0
 
@@ -139,6 +139,13 @@ def test_line_dedup_sees_past_a_changed_letter(spark):
     assert [tuple(r) for r in lines.without_repeated_lines(frame).collect()] == [(1, line)]
 
 
+def test_line_dedup_takes_short_lines_but_not_structure(spark):
+    texts = ["All rights reserved.\n---\n}\n12\nOne", "Two\n---\n}\n12\nAll rights reserved.", "版权所有\nthree", "版权所有\nfour"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame).collect()}
+    assert got == {0: texts[0], 1: "Two\n---\n}\n12", 2: texts[2], 3: "four"}
+
+
 def signed_lines(frame):
     hashes = lines.shingle_hashes(F.col("line"))
     return frame.select("key", F.slice(hashes, 1, lines.MINIMA).alias("minima"), F.size(hashes).alias("n"))

@@ -14,8 +14,8 @@ which joins families of near copies cheaply.  Lines of such a band that are then
 in different groups are all compared, with no limit on their number; lines already in
 one group need no further links.
 
-Lines of fewer than ``MIN_WORDS`` words are structure, not content, and stay, as do
-blank ones.  A document that loses all its words goes; one that had none stays, null
+Lines without a letter, such as rules, brackets and single numbers, are structure, not
+content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.  A document that loses all its words goes; one that had none stays, null
 text included.  Repeated rows of a document keep the same lines.  Everything runs as
 column expressions.
 """
@@ -32,7 +32,7 @@ from ventwatch.session import stage
 SHINGLE = 5
 MINIMA, RUN = 24, 4
 NEXT = 8
-MIN_WORDS = 5
+ROW_WORDS = 5
 SIMILARITY = 0.8
 #: Shingle sets of up to this many hashes in all (4 bytes each) are sent to every executor.
 BROADCAST_HASHES = 2_000_000
@@ -40,10 +40,7 @@ BROADCAST_HASHES = 2_000_000
 #: In UTF-32 every character has this many bytes, so that each is found without a search.
 WIDTH = 4
 WORDS = r"[^\x20\x09-\x0D]+"
-#: Thai, Japanese and Chinese characters.
-UNSPACED = r"[\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF]"
-CONTENT = (rf"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){{{MIN_WORDS - 1}}}[^\x20\x09-\x0D]"
-           rf"|{UNSPACED}{{{MIN_WORDS}}}")
+CONTENT = rf"\p{{L}}|^\s*+(?:\S++\s++){{{ROW_WORDS - 1}}}\S"
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -61,7 +58,7 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def content_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, without short lines."""
+    """``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, of all lines with content."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
