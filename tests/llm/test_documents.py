@@ -146,6 +146,15 @@ def test_line_dedup_takes_short_lines_but_not_structure(spark):
     assert got == {0: texts[0], 1: "Two\n---\n}\n12", 2: texts[2], 3: "four"}
 
 
+def test_line_dedup_tells_rows_with_equal_ids_apart(spark):
+    rng = random.Random(9)
+    shared, one, two, three = (words(rng, 20) for _ in range(4))
+    rows = [(1, shared), (None, f"{shared}\n{one}"), (None, two), (5, f"{shared}\n{one} {two}"), (5, three), (None, two)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(((r.doc_id, r.text) for r in lines.without_repeated_lines(frame).collect()), key=str)
+    assert got == sorted([(1, shared), (None, one), (None, two), (5, f"{one} {two}"), (5, three)], key=str)
+
+
 def signed_lines(frame):
     hashes = lines.shingle_hashes(F.col("line"))
     return frame.select("key", F.slice(hashes, 1, lines.MINIMA).alias("minima"), F.size(hashes).alias("n"))

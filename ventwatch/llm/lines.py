@@ -6,7 +6,7 @@ shingles around it.  A shorter line is one shingle.  Its MinHash signature is th
 of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 of
 1000 cases.  Lines with a band in common are compared exactly, and distributed
 union-find joins the similar ones; of each group the line with the smallest document
-id and line number stays.  Equal lines count as one throughout.
+id, row and line number stays.  Equal lines count as one throughout.
 
 In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
 band's first line and the ``NEXT`` that follow it in the order of their other minima,
@@ -16,7 +16,8 @@ one group need no further links.
 
 Lines without a letter, such as rules, brackets and single numbers, are structure, not
 content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.  A document that loses all its words goes; one that had none stays, null
-text included.  Repeated rows of a document keep the same lines.  Everything runs as
+text included.  Rows are told apart by a key of their own, so null and repeated
+document ids do no harm.  Everything runs as
 column expressions.
 """
 
@@ -58,8 +59,8 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def content_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, of all lines with content."""
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    """``_row``, ``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, of all lines with content."""
+    return (docs.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
 
@@ -151,11 +152,12 @@ def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that another line already says."""
-    lines = content_lines(docs)
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "rows")
+    lines = content_lines(rows)
     signature = F.transform(F.array(shingle_hashes(F.col("line"))), lambda hashes: F.struct(
         F.slice(hashes, 1, MINIMA).alias("minima"), F.size(hashes).alias("n")))
-    places = stage(lines.select("doc_id", "line_no", "key", F.inline(signature)), docs.sparkSession, "lines")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "line_no")
+    places = stage(lines.select("_row", "doc_id", "line_no", "key", F.inline(signature)), docs.sparkSession, "lines")
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line_no")
     firsts = stage(places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"),
                                              F.first("minima").alias("minima"), F.first("n").alias("n")),
                    docs.sparkSession, "distinct-lines")
@@ -170,13 +172,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         keyed.where("component is null").select("key", F.col("first").alias("stays"), "end")))
     repeated = stays.where(F.col("stays") != F.col("end")).select("key", "stays")
     gone = (places.join(repeated, "key").where(place != F.col("stays"))
-            .groupBy(F.col("doc_id").alias("_doc_id")).agg(F.collect_set("line_no").alias("_gone")))
+            .groupBy("_row").agg(F.collect_set("line_no").alias("_gone")))
 
     def left(all_lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
         return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
 
-    joined = docs.join(gone, F.col("doc_id").eqNullSafe(F.col("_doc_id")), "left")
+    joined = rows.join(gone, "_row", "left")
     text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
         F.transform(F.array(F.split("text", "\n")), left)[0])  # as an array's only item, split once
     return (joined.withColumn("text", text)
