@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ventwatch.llm import licenses, lines, links, mixing, quality, simhash
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, toxicity string"
@@ -78,6 +79,15 @@ def test_simhash_groups_match_all_pairs(docs, rows):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_near_dedup_keeps_one_of_each_group_whatever_the_ids(spark):
+    rng = random.Random(10)
+    one, two, three, four = (words(rng, 30) for _ in range(4))
+    rows = [(None, one), (None, one), (4, two), (4, two), (4, three), (None, four), (9, four), (3, four)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, frame, "").collect()]
+    assert sorted(got, key=str) == sorted([(None, one), (4, two), (4, three), (3, four)], key=str)
+
+
 @pytest.mark.parametrize("crowd", [1, 32])
 def test_close_links_connect_all_close_codes(spark, crowd):
     rng = random.Random(2)
