@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ventwatch.llm import chat, neighbours, packing, toxicity, warc
+from ventwatch.llm import chat, neighbours, packing, queries, toxicity, warc
 
 ODD = [None, "", " ", "<|endoftext|>", "a" * 3000, "naïve 東京 😀​\r\n\t x", "it's 12345 !!! \n\n  y"]
 
@@ -93,6 +93,18 @@ def test_archive_round_trip(spark, scratch):
         assert warc.parse_record(frame, r.offset)[0]["page_id"] == r.page_id
 
 
+def test_archived_pages_are_found_at_their_places(spark, scratch):
+    rows = [(i % 40 or None, f"http://{i}", f"page {i} " * 30) for i in range(50)]
+    folder = str(scratch / "archived")
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{folder}/pages.parquet")
+    found = queries.archived_pages(spark, folder).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        data = open(r.path.removeprefix("file:"), "rb").read()
+        record = warc.parse_record(warc.read_frame(data, r.frame_start, r.frame_bytes), r.offset)[0]
+        assert (record["page_id"], record["payload_digest"]) == (r.page_id, r.payload_digest)
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(0)
     centres = rng.standard_normal((30, 24))

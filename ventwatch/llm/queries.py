@@ -39,11 +39,12 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC bundles, then report every record as read back."""
+    """Write all pages to WARC bundles, then report every record as read back and its place."""
     path = work_path(spark, "warc")
     warc.write_bundles(_table(spark, data_dir, "pages"), path)
     return warc.read_records(spark, path, payloads=False).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
+        "path", "frame_start", "frame_bytes", "offset")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,8 +34,8 @@ SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 SEEK_MARK = struct.pack("<I", SEEKABLE)
 
 RECORD_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
-                 "refers_to long, url string, payload binary")
-INDEX_SCHEMA = "page_id long, frame_start long, frame_bytes long, offset long, length long"
+                 "refers_to long, url string, payload binary, "
+                 "path string, frame_start long, frame_bytes long, offset long, length long")
 
 
 def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: str,
@@ -161,46 +161,37 @@ def _bundle_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
-    """Every record of the bundles below ``path``; ``payload`` is null for revisits."""
+    """Every record of the bundles below ``path``, and where it lies.
+
+    ``payload`` is null for revisits.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for bundle in batch.column(0):
+            for file, bundle in zip(*batch.columns):
                 data = bundle.as_py()
                 for start, size in seek_table(data):
                     frame, at, rows = read_frame(data, start, size), 0, []
                     while at < len(frame):
-                        row, at = parse_record(frame, at)
+                        row, end = parse_record(frame, at)
+                        row |= {"path": file.as_py(), "frame_start": start, "frame_bytes": size,
+                                "offset": at, "length": end - at}
                         rows.append(row if payloads else row | {"payload": None})
+                        at = end
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()),
                         ("payload_digest", pa.string()), ("record_type", pa.string()),
-                        ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary())])
-    return _bundle_files(spark, path).select("content").mapInArrow(of, RECORD_SCHEMA)
+                        ("refers_to", pa.int64()), ("url", pa.string()), ("payload", pa.binary()),
+                        ("path", pa.string()), ("frame_start", pa.int64()), ("frame_bytes", pa.int64()),
+                        ("offset", pa.int64()), ("length", pa.int64())])
+    return _bundle_files(spark, path).select("path", "content").mapInArrow(of, RECORD_SCHEMA)
 
 
 def index_bundles(spark: SparkSession, path: str) -> DataFrame:
     """Where each record lies: its file, frame, and offset and length in the frame."""
-
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, bundle in zip(*batch.columns):
-                data = bundle.as_py()
-                for start, size in seek_table(data):
-                    frame, at, rows = read_frame(data, start, size), 0, []
-                    while at < len(frame):
-                        row, end = parse_record(frame, at)
-                        rows.append({"path": file.as_py(), "page_id": row["page_id"],
-                                     "frame_start": start, "frame_bytes": size, "offset": at,
-                                     "length": end - at})
-                        at = end
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-
-    schema = pa.schema([("path", pa.string())] + [
-        (name, pa.int64()) for name in ("page_id", "frame_start", "frame_bytes", "offset", "length")])
-    return (_bundle_files(spark, path).select("path", "content")
-            .mapInArrow(of, f"path string, {INDEX_SCHEMA}"))
+    return read_records(spark, path, payloads=False).select(
+        "path", "page_id", "frame_start", "frame_bytes", "offset", "length")
 
 
 def _record_id(page_id: int | None) -> str:
