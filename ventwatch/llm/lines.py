@@ -37,6 +37,8 @@ ROW_WORDS = 5
 SIMILARITY = 0.8
 #: Shingle sets of up to this many hashes in all (4 bytes each) are sent to every executor.
 BROADCAST_HASHES = 2_000_000
+#: So many shared bands (some 30 bytes each) are sent too, which saves shuffling all bands.
+BROADCAST_BANDS = 1_000_000
 
 #: In UTF-32 every character has this many bytes, so that each is found without a search.
 WIDTH = 4
@@ -106,7 +108,7 @@ def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
     shared = checkpointed(bands.groupBy("band").agg(F.min(line).alias("first"), F.max("key").alias("last"),
                                                     F.count("*").alias("lines"))
                           .where(F.col("first.key") != F.col("last")).select("band", "first", "lines"))
-    members = bands.join(bounded_broadcast(shared.select("band", "first")), "band")
+    members = bands.join(bounded_broadcast(shared.select("band", "first"), BROADCAST_BANDS), "band")
     after = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
     near = members.withColumn("next", F.collect_list(line).over(after))
     pairs = checkpointed(near.select("key", "n", F.explode(F.array_append("next", F.col("first"))).alias("other"))
