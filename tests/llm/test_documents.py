@@ -165,9 +165,21 @@ def test_line_dedup_tells_rows_with_equal_ids_apart(spark):
     assert got == sorted([(1, shared), (None, one), (None, two), (5, f"{one} {two}"), (5, three)], key=str)
 
 
+def test_pipeline_stages_keep_columns_of_any_name(spark, tmp_path):
+    names = ("row", "_row", "doc", "key", "line_no", "toxicity", "component", "gone")
+    rng = random.Random(11)
+    same = words(rng, 30)
+    rows = [(i, t, *[f"{name} {i}" for name in names]) for i, t in enumerate((same, f"{same}\n{words(rng, 30)}", None))]
+    frame = spark.createDataFrame(rows, ["doc_id", "text", *names])
+    spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for name, step in corpus_pipeline.STAGES[:3]:
+        kept = step(spark, frame, str(tmp_path))
+        assert kept.columns == frame.columns, name
+        assert kept.count() == 3 and all(r[n] == f"{n} {r.doc_id}" for r in kept.collect() for n in names), name
+
+
 def signed_lines(frame):
-    hashes = lines.shingle_hashes(F.col("line"))
-    return frame.select("key", F.slice(hashes, 1, lines.MINIMA).alias("minima"), F.size(hashes).alias("n"))
+    return lines.signed(frame.select("key", "line"))
 
 
 def test_line_bands_find_nearly_all_similar_lines(spark):

@@ -2,23 +2,29 @@
 
 A line's shingles are the ``SHINGLE`` characters from every position on, in lower case
 and with white space run together, so that one changed letter spoils only the few
-shingles around it.  A shorter line is one shingle.  Its MinHash signature is the ``MINIMA`` smallest shingle hashes in order, and each run
-of ``RUN`` of them is a band: lines of Jaccard similarity 0.8 share one in 997 of
-1000 cases.  Lines with a band in common are compared exactly, and distributed
-union-find joins the similar ones; of each group the line with the smallest document
-id, row and line number stays.  Equal lines count as one throughout.
+shingles around it.  A shorter line is one shingle.  The MinHash signature is made of
+longer shingles, of ``SIGNED`` characters, because unlike lines hardly ever share two of
+these.  It holds the ``MINIMA`` smallest in an order that puts shingles starting with a
+letter of ``LEADS`` first and goes by hash among these and among the others: most lines
+have enough of the first kind, and only those are hashed then.  Each run of ``RUN``
+minima is a band, and in lines with few shingles each single one is too; of 3,000 lines
+that random edits had brought close to similarity 0.8, 0.9997 shared a band with the
+original.  Lines with a band in common are compared exactly, over all their shingles,
+and distributed union-find joins the similar ones; of each group the line with the
+smallest document id, row and line number stays.  Equal lines count as one throughout.
 
 In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
 band's first line and the ``NEXT`` that follow it in the order of their other minima,
 which joins families of near copies cheaply.  Lines of such a band that are then still
-in different groups are all compared, with no limit on their number; lines already in
-one group need no further links.
+in different groups are compared if they have ``RARE`` of their rarest shingles in
+common, which all similar lines do, so none is missed.
 
 Lines without a letter, such as rules, brackets and single numbers, are structure, not
-content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.  A document that loses all its words goes; one that had none stays, null
-text included.  Rows are told apart by a key of their own, so null and repeated
-document ids do no harm.  Everything runs as
-column expressions.
+content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.
+A document that loses all its words goes; one that had none stays, null text included.
+Rows are told apart by a key of their own, so null and repeated document ids do no harm,
+and other columns, whatever their names, come through unchanged.  No documents give no
+documents.  Everything runs as column expressions.
 """
 
 from __future__ import annotations
@@ -31,13 +37,16 @@ from ventwatch.operators.common import bounded_broadcast
 from ventwatch.session import stage
 
 SHINGLE = 5
-MINIMA, RUN = 24, 4
+SIGNED = 9
+MINIMA, RUN = 12, 2
+LEADS = "drlmg"
 NEXT = 8
+RARE = 5
 ROW_WORDS = 5
 SIMILARITY = 0.8
 #: Shingle sets of up to this many hashes in all (4 bytes each) are sent to every executor.
-BROADCAST_HASHES = 2_000_000
-#: So many shared bands (some 30 bytes each) are sent too, which saves shuffling all bands.
+BROADCAST_HASHES = 8_000_000
+#: So many shared bands (some 20 bytes each) are sent too, which saves shuffling all bands.
 BROADCAST_BANDS = 1_000_000
 
 #: In UTF-32 every character has this many bytes, so that each is found without a search.
@@ -46,9 +55,16 @@ WORDS = r"[^\x20\x09-\x0D]+"
 CONTENT = rf"\p{{L}}|^\s*+(?:\S++\s++){{{ROW_WORDS - 1}}}\S"
 
 
+def folded(line: Column) -> Column:
+    """The line in lower case, without white space around it, and single spaces inside."""
+    wide = line.contains("  ")
+    for space in "\t\r\x0b\x0c":
+        wide = wide | line.contains(space)
+    return F.trim(F.lower(F.when(wide, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+
+
 def shingle_hashes(line: Column) -> Column:
-    """The distinct hashes of a line's shingles, smallest first."""
-    folded = F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[\t-\r]", " "))
+    """The distinct hashes of all shingles of a folded line."""
 
     def hashes(chars: Column) -> Column:
         last = F.greatest(F.octet_length(chars) - WIDTH * (SHINGLE - 1), F.lit(1))
@@ -56,29 +72,46 @@ def shingle_hashes(line: Column) -> Column:
             F.substring(chars, start, F.lit(WIDTH * SHINGLE))))
 
     # as the only item of an array, the line is encoded once
-    each = F.transform(F.array(F.encode(folded, "UTF-32")), hashes)[0]
-    return F.sort_array(F.array_distinct(each))
+    return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
+
+
+def signed(lines: DataFrame) -> DataFrame:
+    """``lines`` (with a ``line``) and its ``minima``, in place of the line."""
+    others = [c for c in lines.columns if c != "line"]
+
+    def led_by(letters: str) -> Column:
+        found = F.regexp_extract_all("folded", F.lit(f"(?s)(?=([{letters}].{{{SIGNED - 1}}}))"), F.lit(1))
+        return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.hash(shingle))))
+
+    first = lines.select(*others, folded(F.col("line")).alias("folded")).select("*", led_by(LEADS).alias("minima"))
+    short = F.length("folded") < SIGNED
+    return first.select(*others, F.when(F.size("minima") >= MINIMA, F.slice("minima", 1, MINIMA)).when(
+        short, F.array(F.hash("folded"))).otherwise(
+        F.slice(F.concat("minima", led_by(f"^{LEADS}")), 1, MINIMA)).alias("minima"))
 
 
-def content_lines(docs: DataFrame) -> DataFrame:
-    """``_row``, ``doc_id``, ``line_no`` (from 0), ``line`` and its ``key``, of all lines with content."""
-    return (docs.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def content_lines(rows: DataFrame) -> DataFrame:
+    """``row``, ``line_no`` (from 0), ``line`` and its ``key``, of all lines with content."""
+    return (rows.select("row", F.posexplode(F.split("doc.text", "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(CONTENT)).withColumn("key", F.xxhash64("line")))
 
 
-def _bands(signed: DataFrame) -> DataFrame:
+def _bands(signatures: DataFrame) -> DataFrame:
     """Each line once per band, with ``beside``, the minimum that follows the band's."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size("minima") - RUN + 1, F.lit(1)))
-    return (signed.select("key", "n", "minima", F.explode(starts).alias("start"))
-            .select("key", "n", F.xxhash64(F.slice("minima", F.col("start"), RUN)).alias("band"),
-                    F.get("minima", F.col("start") + RUN - 1).alias("beside")))
+    n, at = F.size("minima"), F.col("at")
+    # bands of one minimum are numbered from 1 - n to 0, longer ones from 1
+    numbers = F.sequence(F.when(n < MINIMA, 1 - n).otherwise(1), F.greatest(n - RUN + 1, F.lit(0)))
+    start, run = F.when(at < 1, at + n).otherwise(at), F.when(at < 1, 1).otherwise(RUN)
+    return (signatures.select("key", "minima", F.explode(numbers).alias("at"))
+            .select("key", F.xxhash64(F.slice("minima", start, run)).alias("band"),
+                    F.get("minima", start + run - 1).alias("beside")))
 
 
 def _shingle_sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``hashes`` of all shingles of the lines with these ``keys``."""
-    return checkpointed(lines.join(bounded_broadcast(checkpointed(keys.distinct())), "key")
-                        .groupBy("key").agg(F.first("line").alias("line"))
-                        .select("key", shingle_hashes(F.col("line")).alias("hashes")))
+    wanted = bounded_broadcast(checkpointed(keys.distinct()), BROADCAST_BANDS)
+    return checkpointed(lines.join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
+                        .select("key", shingle_hashes(folded(F.col("line"))).alias("hashes")))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -87,101 +120,100 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         sets = F.broadcast(sets)
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b")), "b"))
+    n, m = F.size("of_a"), F.size("of_b")
     common = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.where(common >= SIMILARITY * (F.size("of_a") + F.size("of_b") - common))
+    return (both.where(F.when(F.least(n, m) >= SIMILARITY * F.greatest(n, m),
+                              common >= SIMILARITY * (n + m - common)))
             .select(*pairs.columns))
 
 
-def _like_sized(n: Column, m: Column) -> Column:
-    """Whether sets of these sizes can be similar at all."""
-    return F.least(n, m) >= SIMILARITY * F.greatest(n, m)
+def _pair(a: Column, b: Column) -> list[Column]:
+    return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
 
-def line_groups(lines: DataFrame, signed: DataFrame) -> DataFrame:
+def line_groups(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """``node`` and ``component`` of the keys of all lines that have a similar one.
 
-    ``lines`` has ``key`` and ``line``; ``signed`` has each ``key`` once, with its
-    ``minima`` and ``n``, the number of its shingles.
+    ``lines`` has ``key`` and ``line``; ``signatures`` has ``key`` and ``minima``.
+    Either may have a line more than once.
     """
-    bands = _bands(signed)
-    line = F.struct("key", "n")
-    shared = checkpointed(bands.groupBy("band").agg(F.min(line).alias("first"), F.max("key").alias("last"),
-                                                    F.count("*").alias("lines"))
-                          .where(F.col("first.key") != F.col("last")).select("band", "first", "lines"))
-    members = bands.join(bounded_broadcast(shared.select("band", "first"), BROADCAST_BANDS), "band")
-    after = Window.partitionBy("band").orderBy("beside", "key").rowsBetween(1, NEXT)
-    near = members.withColumn("next", F.collect_list(line).over(after))
-    pairs = checkpointed(near.select("key", "n", F.explode(F.array_append("next", F.col("first"))).alias("other"))
-                         .where((F.col("key") != F.col("other.key")) & _like_sized(F.col("n"), F.col("other.n")))
-                         .select(F.greatest("key", "other.key").alias("a"), F.least("key", "other.key").alias("b"))
-                         .distinct())
+    bands = _bands(signatures)
+    shared = checkpointed(bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
+                          .where(F.col("first") != F.col("last")).select("band", "first"))
+    members = checkpointed(bands.join(bounded_broadcast(shared, BROADCAST_BANDS), "band").distinct())
+    order = Window.partitionBy("band").orderBy("beside", "key")
+    others = F.array("first", *[F.lead("key", i).over(order) for i in range(1, NEXT + 1)])
+    pairs = checkpointed(members.select("key", others.alias("others"))
+                         .select("key", F.explode("others").alias("other")).where("key != other")
+                         .select(*_pair(F.col("key"), F.col("other"))).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     groups = checkpointed(connected_components(_similar(pairs, _shingle_sets(lines, ends))))
 
-    crowded = shared.where(F.col("lines") > NEXT + 1).select("band")
-    return connected_components(groups.unionAll(_links_apart(lines, signed, crowded, groups)))
+    crowded = members.groupBy("band").agg(F.count("*").alias("lines")).where(F.col("lines") > NEXT + 1)
+    apart = _links_apart(lines, members.join(crowded, "band").select("band", "key"), groups)
+    return connected_components(groups.unionAll(apart))
 
 
-def _links_apart(lines: DataFrame, signed: DataFrame, crowded: DataFrame, groups: DataFrame) -> DataFrame:
-    """Similar lines of ``crowded`` bands that share no group yet.
+def _links_apart(lines: DataFrame, members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Similar lines among the ``members`` of crowded bands that share no group yet.
 
-    Every such pair has an end outside the largest group that meets there, so only
-    these ends look for partners.  Shingles that no other line here has bound how
-    similar a line can be to any; what cannot reach the threshold is not paired.
+    A band whose lines are all in one group needs no more links.  The others' lines meet
+    in their rarest shingles.  Two lines with ``common`` shingles in common have
+    ``RARE`` of them among the first n - common + ``RARE`` of each, in any one order.
     """
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    named = groups.join(sizes, "component").select(F.col("node").alias("key"), F.struct("size", "component").alias("group"))
-    alone = F.struct(F.lit(1).cast("long").alias("size"), F.col("key").alias("component"))
-    members = checkpointed(
-        _bands(signed).join(bounded_broadcast(crowded), "band").join(named, "key", "left")
-        .select("key", "n", F.coalesce("group", alone).alias("group"), "band"))
-    mixed = (members.groupBy("band").agg(F.max("group").alias("main"), F.min("group").alias("other"))
-             .where(F.col("main") != F.col("other")).select("band", "main"))
-    met = checkpointed(members.join(mixed, "band"))
+    named = checkpointed(members.join(groups, F.col("key") == F.col("node"), "left")
+                         .select("band", "key", F.coalesce("component", "key").alias("group")))
+    mixed = named.groupBy("band").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
+    met = checkpointed(named.join(mixed, "band").select("key", "group").distinct())
     sets = _shingle_sets(lines, met.select("key"))
-    own = (sets.select("key", F.explode("hashes").alias("hash"))
-           .groupBy("hash").agg(F.min("key").alias("key"), F.count("*").alias("lines")).where("lines = 1")
-           .groupBy("key").agg(F.count("*").alias("own")))
-    met = met.join(own, "key", "left").fillna(0, ["own"])
-    a, b = met.where(F.col("group") != F.col("main")).alias("a"), met.alias("b")
-    apart = F.expr("a.band = b.band and a.group != b.group and (b.group = b.main or a.key < b.key)")
-    common = F.expr("least(a.n - a.own, b.n - b.own)")
-    pairs = checkpointed(
-        a.join(b, apart & (common >= SIMILARITY * F.expr("greatest(a.n + b.own, b.n + a.own)")))
-        .select(F.greatest("a.key", "b.key").alias("a"), F.least("a.key", "b.key").alias("b")).distinct())
-    return _similar(pairs, sets)
+    each = sets.select("key", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    often = each.groupBy("hash").agg(F.count("*").alias("lines"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("lines", "hash"))
+    rare = checkpointed(each.join(often, "hash").withColumn("place", place)
+                        .where((F.col("place") <= F.col("n") - _least_common(F.col("n"), SIMILARITY) + RARE)
+                               & (F.col("lines") > 1))
+                        .join(met, "key").select("hash", "key", "group", "n", "place"))
+    a, b = rare.alias("a"), rare.alias("b")
+    n, m = F.col("a.n"), F.col("b.n")  # a is the shorter one, so both have more in common for its size
+    share = SIMILARITY / (1 + SIMILARITY)
+    apart = ((F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") != F.col("b.group"))
+             & ((n < m) | ((n == m) & (F.col("a.key") < F.col("b.key")))) & (n >= SIMILARITY * m)
+             & (F.col("a.place") <= n - _least_common(n, 2 * share) + RARE))
+    pairs = (a.join(b, apart).groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b"), (n + m).alias("sizes"))
+             .agg(F.count("*").alias("met"))
+             .where(F.col("met") >= F.least(F.lit(RARE), _least_common(F.col("sizes"), share))))
+    return _similar(checkpointed(pairs.select("a", "b")), sets)
+
+
+def _least_common(size: Column, share: float) -> Column:
+    """The smallest whole number of shingles that is at least this share of ``size``."""
+    return F.ceil(size * share - 1e-9)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` freed of lines that another line already says."""
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), docs.sparkSession, "rows")
+    spark = docs.sparkSession
+    rows = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), spark, "rows")
     lines = content_lines(rows)
-    signature = F.transform(F.array(shingle_hashes(F.col("line"))), lambda hashes: F.struct(
-        F.slice(hashes, 1, MINIMA).alias("minima"), F.size(hashes).alias("n")))
-    places = stage(lines.select("_row", "doc_id", "line_no", "key", F.inline(signature)), docs.sparkSession, "lines")
-    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row", "line_no")
-    firsts = stage(places.groupBy("key").agg(F.min(place).alias("first"), F.max(place).alias("end"),
-                                             F.first("minima").alias("minima"), F.first("n").alias("n")),
-                   docs.sparkSession, "distinct-lines")
-
-    groups = line_groups(lines, firsts)
-    keyed = checkpointed(firsts.join(groups, firsts["key"] == groups["node"], "left")
-                         .where("component is not null or first != end")
-                         .select("key", "first", "end", "component"))
-    grouped = keyed.where("component is not null")
-    leaders = grouped.groupBy("component").agg(F.min("first").alias("stays"))
-    stays = (grouped.join(leaders, "component").select("key", "stays", "end").unionByName(
-        keyed.where("component is null").select("key", F.col("first").alias("stays"), "end")))
-    repeated = stays.where(F.col("stays") != F.col("end")).select("key", "stays")
-    gone = (places.join(repeated, "key").where(place != F.col("stays"))
-            .groupBy("_row").agg(F.collect_set("line_no").alias("_gone")))
+    places = stage(signed(lines), spark, "lines")
+
+    groups = line_groups(lines, places.select("key", "minima")).select(F.col("node").alias("key"), "component")
+    copied = places.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    classes = checkpointed(groups.unionAll(
+        copied.join(groups, "key", "left_anti").select("key", F.col("key").alias("component"))))
+    ids = rows.select("row", F.col("doc.doc_id").alias("doc_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row", "line_no")
+    repeated = checkpointed(places.select("row", "line_no", "key").join(bounded_broadcast(classes), "key")
+                            .join(ids, "row").select("component", "row", "line_no", place.alias("place")))
+    stays = repeated.groupBy("component").agg(F.min("place").alias("stays"))
+    gone = (repeated.join(stays, "component").where("place != stays")
+            .groupBy("row").agg(F.collect_set("line_no").alias("gone")))
 
     def left(all_lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_gone"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("gone"))
         return F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n")
 
-    joined = rows.join(gone, "_row", "left")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(
-        F.transform(F.array(F.split("text", "\n")), left)[0])  # as an array's only item, split once
-    return (joined.withColumn("text", text)
-            .where(F.col("_gone").isNull() | F.col("text").rlike(WORDS)).select(*docs.columns))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
+        F.transform(F.array(F.split("doc.text", "\n")), left)[0])  # as an array's only item, split once
+    return (rows.join(gone, "row", "left").select(F.col("doc").withField("text", text).alias("doc"), "gone")
+            .where(F.col("gone").isNull() | F.col("doc.text").rlike(WORDS)).select("doc.*"))
