@@ -9,8 +9,8 @@ letter of ``LEADS`` first and goes by hash among these and among the others: mos
 have enough of the first kind, and only those are hashed then.  Each run of ``RUN``
 minima is a band, and in lines with few shingles each single one is too; of 3,000 lines
 that random edits had brought close to similarity 0.8, 0.9997 shared a band with the
-original.  Lines with a band in common are compared exactly, over all their shingles,
-and distributed union-find joins the similar ones; of each group the line with the
+original, and all of these had ``ALIKE`` minima or more in common.  Lines that share a
+band and so many minima are compared exactly, over all their shingles, and distributed union-find joins the similar ones; of each group the line with the
 smallest document id, row and line number stays.  Equal lines count as one throughout.
 
 In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
@@ -39,6 +39,7 @@ from ventwatch.session import stage
 SHINGLE = 5
 SIGNED = 9
 MINIMA, RUN = 12, 2
+ALIKE = 5
 LEADS = "drlmg"
 NEXT = 8
 RARE = 5
@@ -103,7 +104,7 @@ def _bands(signatures: DataFrame) -> DataFrame:
     numbers = F.sequence(F.when(n < MINIMA, 1 - n).otherwise(1), F.greatest(n - RUN + 1, F.lit(0)))
     start, run = F.when(at < 1, at + n).otherwise(at), F.when(at < 1, 1).otherwise(RUN)
     return (signatures.select("key", "minima", F.explode(numbers).alias("at"))
-            .select("key", F.xxhash64(F.slice("minima", start, run)).alias("band"),
+            .select("key", "minima", F.xxhash64(F.slice("minima", start, run)).alias("band"),
                     F.get("minima", start + run - 1).alias("beside")))
 
 
@@ -139,13 +140,17 @@ def line_groups(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     """
     bands = _bands(signatures)
     shared = checkpointed(bands.groupBy("band").agg(F.min("key").alias("first"), F.max("key").alias("last"))
-                          .where(F.col("first") != F.col("last")).select("band", "first"))
+                          .where(F.col("first") != F.col("last")).select("band"))
     members = checkpointed(bands.join(bounded_broadcast(shared, BROADCAST_BANDS), "band").distinct())
     order = Window.partitionBy("band").orderBy("beside", "key")
-    others = F.array("first", *[F.lead("key", i).over(order) for i in range(1, NEXT + 1)])
-    pairs = checkpointed(members.select("key", others.alias("others"))
-                         .select("key", F.explode("others").alias("other")).where("key != other")
-                         .select(*_pair(F.col("key"), F.col("other"))).distinct())
+    line = F.struct("key", "minima")
+    others = F.array(F.first(line).over(order), *[F.lead(line, i).over(order) for i in range(1, NEXT + 1)])
+    both = F.size(F.array_intersect("minima", "other.minima"))
+    alike = both >= F.least(F.lit(ALIKE), F.size("minima"), F.size("other.minima"))
+    pairs = checkpointed(members.select("key", "minima", others.alias("others"))
+                         .select("key", "minima", F.explode("others").alias("other"))
+                         .where((F.col("key") != F.col("other.key")) & alike)
+                         .select(*_pair(F.col("key"), F.col("other.key"))).distinct())
     ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     groups = checkpointed(connected_components(_similar(pairs, _shingle_sets(lines, ends))))
 
