@@ -10,14 +10,15 @@ have enough of the first kind, and only those are hashed then.  Each run of ``RU
 minima is a band, and in lines with few shingles each single one is too; of 3,000 lines
 that random edits had brought close to similarity 0.8, 0.9997 shared a band with the
 original, and all of these had ``ALIKE`` minima or more in common.  Lines that share a
-band and so many minima are compared exactly, over all their shingles, and distributed union-find joins the similar ones; of each group the line with the
-smallest document id, row and line number stays.  Equal lines count as one throughout.
+band and so many minima are compared exactly, over all their shingles, and distributed
+union-find joins the similar ones; of each group the line with the smallest document id,
+row and line number stays.  Equal lines count as one throughout.
 
 In a band that more than ``NEXT`` + 1 lines share, each is first compared with the
 band's first line and the ``NEXT`` that follow it in the order of their other minima,
 which joins families of near copies cheaply.  Lines of such a band that are then still
-in different groups are compared if they have ``RARE`` of their rarest shingles in
-common, which all similar lines do, so none is missed.
+in different groups are compared if they have one of their rarest minima in common, as
+all have that are alike; how many there are does not matter.
 
 Lines without a letter, such as rules, brackets and single numbers, are structure, not
 content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.
@@ -41,12 +42,11 @@ SIGNED = 9
 MINIMA, RUN = 12, 2
 ALIKE = 5
 LEADS = "drlmg"
-NEXT = 8
-RARE = 5
+NEXT = 4
 ROW_WORDS = 5
 SIMILARITY = 0.8
-#: Shingle sets of up to this many hashes in all (4 bytes each) are sent to every executor.
-BROADCAST_HASHES = 8_000_000
+#: The texts of lines to compare are sent to every executor up to this size in all.
+BROADCAST_BYTES = 32 << 20
 #: So many shared bands (some 20 bytes each) are sent too, which saves shuffling all bands.
 BROADCAST_BANDS = 1_000_000
 
@@ -108,24 +108,28 @@ def _bands(signatures: DataFrame) -> DataFrame:
                     F.get("minima", start + run - 1).alias("beside")))
 
 
-def _shingle_sets(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """The ``hashes`` of all shingles of the lines with these ``keys``."""
-    wanted = bounded_broadcast(checkpointed(keys.distinct()), BROADCAST_BANDS)
-    return checkpointed(lines.join(wanted, "key").groupBy("key").agg(F.first("line").alias("line"))
-                        .select("key", shingle_hashes(folded(F.col("line"))).alias("hashes")))
+def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``pairs`` (keys ``a`` and ``b``) whose lines are similar, by all their shingles.
 
-
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (keys ``a`` and ``b``) whose lines are similar, by their whole shingle sets."""
-    if (sets.agg(F.sum(F.size("hashes"))).first()[0] or 0) <= BROADCAST_HASHES:
-        sets = F.broadcast(sets)
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("hashes").alias("of_a")), "a")
-            .join(sets.select(F.col("key").alias("b"), F.col("hashes").alias("of_b")), "b"))
+    Texts travel to the pairs, not shingle sets, which are several times larger.
+    """
+    ends = bounded_broadcast(checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()),
+                             BROADCAST_BANDS)
+    texts = checkpointed(lines.join(ends, "key").groupBy("key").agg(F.first("line").alias("line"))
+                         .select("key", folded(F.col("line")).alias("line")))
+    if (texts.agg(F.sum(F.octet_length("line"))).first()[0] or 0) <= BROADCAST_BYTES:
+        texts = F.broadcast(texts)
+    both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("of_a")), "a")
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("of_b")), "b")
+            .select(*pairs.columns, shingle_hashes(F.col("of_a")).alias("of_a"), shingle_hashes(F.col("of_b")).alias("of_b")))
     n, m = F.size("of_a"), F.size("of_b")
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    return (both.where(F.when(F.least(n, m) >= SIMILARITY * F.greatest(n, m),
-                              common >= SIMILARITY * (n + m - common)))
-            .select(*pairs.columns))
+    counted = both.select(*pairs.columns, (n + m).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+    return counted.where(F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select(*pairs.columns)
+
+
+def _alike(minima: str, others: str) -> Column:
+    """Whether two signatures have as much in common as those of similar lines."""
+    return F.size(F.array_intersect(minima, others)) >= F.least(F.lit(ALIKE), F.size(minima), F.size(others))
 
 
 def _pair(a: Column, b: Column) -> list[Column]:
@@ -145,17 +149,14 @@ def line_groups(lines: DataFrame, signatures: DataFrame) -> DataFrame:
     order = Window.partitionBy("band").orderBy("beside", "key")
     line = F.struct("key", "minima")
     others = F.array(F.first(line).over(order), *[F.lead(line, i).over(order) for i in range(1, NEXT + 1)])
-    both = F.size(F.array_intersect("minima", "other.minima"))
-    alike = both >= F.least(F.lit(ALIKE), F.size("minima"), F.size("other.minima"))
     pairs = checkpointed(members.select("key", "minima", others.alias("others"))
                          .select("key", "minima", F.explode("others").alias("other"))
-                         .where((F.col("key") != F.col("other.key")) & alike)
+                         .where((F.col("key") != F.col("other.key")) & _alike("minima", "other.minima"))
                          .select(*_pair(F.col("key"), F.col("other.key"))).distinct())
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    groups = checkpointed(connected_components(_similar(pairs, _shingle_sets(lines, ends))))
+    groups = checkpointed(connected_components(_similar(pairs, lines)))
 
     crowded = members.groupBy("band").agg(F.count("*").alias("lines")).where(F.col("lines") > NEXT + 1)
-    apart = _links_apart(lines, members.join(crowded, "band").select("band", "key"), groups)
+    apart = _links_apart(lines, members.join(crowded, "band").select("band", "key", "minima"), groups)
     return connected_components(groups.unionAll(apart))
 
 
@@ -163,36 +164,22 @@ def _links_apart(lines: DataFrame, members: DataFrame, groups: DataFrame) -> Dat
     """Similar lines among the ``members`` of crowded bands that share no group yet.
 
     A band whose lines are all in one group needs no more links.  The others' lines meet
-    in their rarest shingles.  Two lines with ``common`` shingles in common have
-    ``RARE`` of them among the first n - common + ``RARE`` of each, in any one order.
+    in their rarest minima: with all minima in one order, two full signatures that have
+    ``ALIKE`` in common share one of the first ``MINIMA`` - ``ALIKE`` + 1 of each.
     """
     named = checkpointed(members.join(groups, F.col("key") == F.col("node"), "left")
-                         .select("band", "key", F.coalesce("component", "key").alias("group")))
+                         .select("band", "key", "minima", F.coalesce("component", "key").alias("group")))
     mixed = named.groupBy("band").agg(F.min("group").alias("one"), F.max("group").alias("other")).where("one != other")
-    met = checkpointed(named.join(mixed, "band").select("key", "group").distinct())
-    sets = _shingle_sets(lines, met.select("key"))
-    each = sets.select("key", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
-    often = each.groupBy("hash").agg(F.count("*").alias("lines"))
-    place = F.row_number().over(Window.partitionBy("key").orderBy("lines", "hash"))
-    rare = checkpointed(each.join(often, "hash").withColumn("place", place)
-                        .where((F.col("place") <= F.col("n") - _least_common(F.col("n"), SIMILARITY) + RARE)
-                               & (F.col("lines") > 1))
-                        .join(met, "key").select("hash", "key", "group", "n", "place"))
-    a, b = rare.alias("a"), rare.alias("b")
-    n, m = F.col("a.n"), F.col("b.n")  # a is the shorter one, so both have more in common for its size
-    share = SIMILARITY / (1 + SIMILARITY)
-    apart = ((F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") != F.col("b.group"))
-             & ((n < m) | ((n == m) & (F.col("a.key") < F.col("b.key")))) & (n >= SIMILARITY * m)
-             & (F.col("a.place") <= n - _least_common(n, 2 * share) + RARE))
-    pairs = (a.join(b, apart).groupBy(F.col("a.key").alias("a"), F.col("b.key").alias("b"), (n + m).alias("sizes"))
-             .agg(F.count("*").alias("met"))
-             .where(F.col("met") >= F.least(F.lit(RARE), _least_common(F.col("sizes"), share))))
-    return _similar(checkpointed(pairs.select("a", "b")), sets)
-
-
-def _least_common(size: Column, share: float) -> Column:
-    """The smallest whole number of shingles that is at least this share of ``size``."""
-    return F.ceil(size * share - 1e-9)
+    met = checkpointed(named.join(mixed, "band").select("key", "group", "minima").distinct())
+    each = met.select("*", F.explode("minima").alias("hash"))
+    often = each.groupBy("hash").agg(F.count("*").alias("lines")).where("lines > 1")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("lines").asc_nulls_first(), "hash"))
+    rare = checkpointed(each.join(often, "hash", "left").withColumn("place", place)
+                        .where(F.col("lines").isNotNull() & ((F.size("minima") < MINIMA)
+                                                             | (F.col("place") <= MINIMA - ALIKE + 1))))
+    apart = F.expr("a.hash = b.hash and a.group < b.group") & _alike("a.minima", "b.minima")
+    pairs = rare.alias("a").join(rare.alias("b"), apart).select(*_pair(F.col("a.key"), F.col("b.key"))).distinct()
+    return _similar(checkpointed(pairs), lines)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -220,5 +207,5 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
         F.transform(F.array(F.split("doc.text", "\n")), left)[0])  # as an array's only item, split once
-    return (rows.join(gone, "row", "left").select(F.col("doc").withField("text", text).alias("doc"), "gone")
+    return (rows.join(bounded_broadcast(checkpointed(gone)), "row", "left").select(F.col("doc").withField("text", text).alias("doc"), "gone")
             .where(F.col("gone").isNull() | F.col("doc.text").rlike(WORDS)).select("doc.*"))
