@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ventwatch.llm import licenses, lines, mixing, neighbours, packing, quality, simhash, toxicity, warc
+from ventwatch.llm import (alignment, jaccard, licenses, lines, mixing, neighbours, packing, quality,
+                           resampling, simhash, toxicity, warc)
 from ventwatch.llm.links import checkpointed
 from ventwatch.session import work_path
 
@@ -88,3 +89,20 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the lines that nearly repeat elsewhere."""
     return lines.without_repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its group of documents that share most of their word 5-grams."""
+    return jaccard.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens of every document align, and how common the id pairs are."""
+    return alignment.aligned(_table(spark, data_dir, "documents")).select(
+        "doc_id", *alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their weight, and the rank of those drawn to resemble the benchmark."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
