@@ -13,8 +13,8 @@ Documents with equal sets are one class from the start, so copies cost no pairs.
 that more than ``CROWD`` classes have among their first do not bring pairs together:
 these members go last in the first order, and the next ones count instead.  Only classes
 made up of such members need them.  They are large families of near copies for the most
-part, so each is first compared with its neighbours in the other orders, and then with
-what is still in another group.
+part, so each is first compared with its neighbours in the other orders.  Those still in
+different groups are then put in an order by rarity and meet in their rarest members.
 
 Words are lower-cased in A-Z alone.  Null and wordless texts have no shingles and no
 links.  Every row gives one output row, repeated rows and null ids included; a group
@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ventwatch.llm.links import checkpointed, connected_components
+from ventwatch.llm.links import checkpointed, connected_components, rarest_pairs
 from ventwatch.operators.common import bounded_broadcast
 
 WORD = re.compile(rb"[^\x20\x09-\x0d]+")
@@ -70,6 +70,12 @@ def _smallest(values: np.ndarray, count: int) -> np.ndarray:
     return np.sort(np.partition(values, count)[:count] if len(values) > count else values).view(np.int64)
 
 
+def _digest(found: np.ndarray) -> list[int]:
+    """128 bits that tell sets apart, as two signed numbers."""
+    digest = xxhash.xxh3_128_intdigest(found.tobytes())
+    return np.array([digest & (1 << 64) - 1, digest >> 64], np.uint64).view(np.int64).tolist()
+
+
 def document_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """Size, 128-bit digest and first members under each order of every document's set."""
 
@@ -80,9 +86,7 @@ def document_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = shingle_set(text.as_py(), shingle)
-                digest = xxhash.xxh3_128_intdigest(found.tobytes())
-                low, high = np.array([digest & (1 << 64) - 1, digest >> 64], np.uint64).view(np.int64)
-                rows.append((doc_id, len(found), low, high, *(
+                rows.append((doc_id, len(found), *_digest(found), *(
                     _smallest(found * np.uint64(order), PREFIX + (0 if i else SPARE)) for i, order in enumerate(ORDERS))))
             yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(
                 list(zip(*rows)) or [()] * len(names), kinds)], names)
@@ -98,11 +102,29 @@ def _pair(a: str, b: str) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def class_texts(docs: DataFrame, classes: DataFrame, chosen: DataFrame, shingle: int) -> DataFrame:
+    """``class`` and ``text`` of the ``chosen`` classes: that of any document with the id and digest."""
+    wanted = checkpointed(classes.join(chosen.distinct(), "class").select("class", "doc_id", "low"))
+    found = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
+        bounded_broadcast(wanted), F.col("id").eqNullSafe(F.col("doc_id"))).select("class", "text", "low")
+
+    def own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mine = [_digest(shingle_set(text.as_py(), shingle))[0] == low
+                    for text, low in zip(batch.column("text"), batch.column("low").to_pylist())]
+            yield batch.select(["class", "text"]).filter(pa.array(mine, pa.bool_()))
+
+    texts = checkpointed(found)
+    if texts.count() > wanted.count():  # rows share an id, so the digest tells whose text it is
+        texts = checkpointed(texts.mapInArrow(own_text, "class long, text string").dropDuplicates(["class"]))
+    return texts.select("class", "text")
+
+
 def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The ``pairs`` of classes (``a``, ``b``) whose whole sets are similar.
 
     Pairs that share no first member under the second or third order are left out before
-    any text is read.  A class's text is that of any document with its id and digest.
+    any text is read.
     """
     firsts = [classes.select(F.col("class").alias(end), *[F.col(c).alias(f"{c}_{end}") for c in ("n", "second", "third")])
               for end in "ab"]
@@ -110,22 +132,7 @@ def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, shing
                         .where(_like_sized(F.col("n_a"), F.col("n_b"), percent)
                                & F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
                         .select("a", "b"))
-    ends = kept.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    wanted = checkpointed(classes.join(ends, "class").select("class", "doc_id", *SET_KEY))
-    found = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(
-        bounded_broadcast(wanted), F.col("id").eqNullSafe(F.col("doc_id")))
-
-    def own_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:  # rows may share an id, so the digest tells whose text it is
-            mine = [xxhash.xxh3_128_intdigest(shingle_set(text.as_py(), shingle).tobytes()) & (1 << 64) - 1
-                    == low & (1 << 64) - 1 for text, low in zip(batch.column("text"), batch.column("low").to_pylist())]
-            yield batch.select(["class", "text"]).filter(pa.array(mine, pa.bool_()))
-
-    repeated = wanted.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null").limit(1).count()
-    texts = found.select("class", "text", "low")
-    if repeated or texts.count() > wanted.count():
-        texts = texts.mapInArrow(own_text, "class long, text string").dropDuplicates(["class"])
-    texts = checkpointed(texts.select("class", "text"))
+    texts = class_texts(docs, classes, kept.select(F.explode(F.array("a", "b")).alias("class")), shingle)
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,6 +148,18 @@ def similar_classes(docs: DataFrame, classes: DataFrame, pairs: DataFrame, shing
             .mapInArrow(verify, "a long, b long"))
 
 
+def whole_sets(texts: DataFrame, shingle: int) -> DataFrame:
+    """``class`` and each ``member`` of its set."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text in zip(batch.column("class").to_pylist(), batch.column("text")):
+                found = shingle_set(text.as_py(), shingle).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), name)), pa.array(found)], ["key", "member"])
+
+    return texts.mapInArrow(of, "key long, member long")
+
+
 def class_groups(docs: DataFrame, classes: DataFrame, shingle: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of all classes that have a similar one."""
     members = checkpointed(classes.where("n > 0").select("class", F.posexplode("first").alias("place", "member")))
@@ -154,11 +173,11 @@ def class_groups(docs: DataFrame, classes: DataFrame, shingle: int, percent: int
     pairs = (few.alias("x").join(few.alias("y"), "member").where("x.class < y.class")
              .select(F.col("x.class").alias("a"), F.col("y.class").alias("b")))
 
-    # classes with too few other members left, in the order of their other first members
+    # classes with few other members left, in the order of their other first members
     dense = checkpointed(rows.where(crowded & (F.col("place") < PREFIX)).join(
-        classes.select("class", "n", F.size("first").alias("kept"), F.get("second", F.lit(0)).alias("one"),
+        classes.select("class", F.size("first").alias("kept"), F.get("second", F.lit(0)).alias("one"),
                        F.get("third", F.lit(0)).alias("two")), "class")
-        .where(F.col("kept") - F.col("passed") < PREFIX).select("member", "class", "n", "one", "two"))
+        .where(F.col("kept") - F.col("passed") < 2 * PREFIX).select("member", "class", "one", "two"))
     order = Window.partitionBy("member").orderBy("one", "two", "class")
     others = F.array(F.first("class").over(order), *[F.lead("class", i).over(order) for i in range(1, NEXT + 1)])
     near = (dense.select("class", others.alias("others")).select("class", F.explode("others").alias("other"))
@@ -167,12 +186,12 @@ def class_groups(docs: DataFrame, classes: DataFrame, shingle: int, percent: int
         similar_classes(docs, classes, checkpointed(pairs.unionAll(near).distinct()), shingle, percent)))
 
     named = dense.join(groups, F.col("class") == F.col("node"), "left").select(
-        "member", "class", "n", F.coalesce("component", "class").alias("group"))
+        "member", "class", F.coalesce("component", "class").alias("group"))
     mixed = named.groupBy("member").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    apart = checkpointed(named.join(mixed, "member").select("member", "class", "n", "group"))
-    left = (apart.alias("x").join(apart.alias("y"), "member")
-            .where(F.expr("x.group < y.group") & _like_sized(F.col("x.n"), F.col("y.n"), percent))
-            .select(*_pair("x.class", "y.class")).distinct())
+    apart = checkpointed(named.join(mixed, "member").select(F.col("class").alias("key"), "group").distinct()
+                         .join(classes.select(F.col("class").alias("key"), "n"), "key"))
+    texts = class_texts(docs, classes, apart.select(F.col("key").alias("class")), shingle)
+    left = rarest_pairs(checkpointed(whole_sets(texts, shingle).join(apart, "key")), percent / 100)
     return connected_components(groups.unionAll(similar_classes(docs, classes, checkpointed(left), shingle, percent)))
 
 

@@ -18,7 +18,8 @@ In a band that more than ``NEXT`` + 1 lines share, each is first compared with t
 band's first line and the ``NEXT`` that follow it in the order of their other minima,
 which joins families of near copies cheaply.  Lines of such a band that are then still
 in different groups are compared if they have one of their rarest minima in common, as
-all have that are alike; how many there are does not matter.
+all have that are alike.  Where more than ``CROWD`` lines have one in common, their
+rarest shingles decide instead.
 
 Lines without a letter, such as rules, brackets and single numbers, are structure, not
 content, and stay, as do blank ones; rows of ``ROW_WORDS`` figures or more are content.
@@ -33,7 +34,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ventwatch.llm.links import checkpointed, connected_components
+from ventwatch.llm.links import checkpointed, connected_components, rarest_pairs
 from ventwatch.operators.common import bounded_broadcast
 from ventwatch.session import stage
 
@@ -43,6 +44,7 @@ MINIMA, RUN = 12, 2
 ALIKE = 5
 LEADS = "drlmg"
 NEXT = 4
+CROWD = 32
 ROW_WORDS = 5
 SIMILARITY = 0.8
 #: The texts of lines to compare are sent to every executor up to this size in all.
@@ -177,9 +179,15 @@ def _links_apart(lines: DataFrame, members: DataFrame, groups: DataFrame) -> Dat
     rare = checkpointed(each.join(often, "hash", "left").withColumn("place", place)
                         .where(F.col("lines").isNotNull() & ((F.size("minima") < MINIMA)
                                                              | (F.col("place") <= MINIMA - ALIKE + 1))))
+    few = rare.where(F.col("lines") <= CROWD)
     apart = F.expr("a.hash = b.hash and a.group < b.group") & _alike("a.minima", "b.minima")
-    pairs = rare.alias("a").join(rare.alias("b"), apart).select(*_pair(F.col("a.key"), F.col("b.key"))).distinct()
-    return _similar(checkpointed(pairs), lines)
+    pairs = few.alias("a").join(few.alias("b"), apart).select(*_pair(F.col("a.key"), F.col("b.key")))
+
+    common = checkpointed(rare.where(F.col("lines") > CROWD).select("key", "group").distinct())
+    sets = (lines.join(bounded_broadcast(common), "key").groupBy("key", "group").agg(F.first("line").alias("line"))
+            .select("key", "group", shingle_hashes(folded(F.col("line"))).alias("hashes")))
+    members = checkpointed(sets.select("key", "group", F.size("hashes").alias("n"), F.explode("hashes").alias("member")))
+    return _similar(checkpointed(pairs.unionAll(rarest_pairs(members, SIMILARITY)).distinct()), lines)
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:

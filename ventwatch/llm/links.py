@@ -1,8 +1,8 @@
-"""Distributed union-find over links, and the checkpoints that cut lineage."""
+"""Links between similar sets, distributed union-find, and the checkpoints that cut lineage."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ventwatch.session import ensure_checkpoint_dir
@@ -56,3 +56,30 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return (edges.join(smallest, "hi")
             .select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
                     F.col("m").alias("lo")).distinct())
+
+
+def rarest_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different groups that may be similar, without missing any.
+
+    ``members`` has a row for each member of each set: the set's ``key``, its ``group``
+    and size ``n``, and the ``member``.  All members are put in one order, rarest first.
+    The first one that two similar sets share comes early in both: enough must follow it.
+    So members that most sets have bring only those together that have little else.
+    """
+    often = members.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("sets").asc_nulls_first(), "member"))
+    early = F.col("place") <= F.col("n") - _share_of(F.col("n"), similarity) + 1
+    rare = checkpointed(members.join(often, "member", "left").withColumn("place", place)
+                        .where(F.col("sets").isNotNull() & early).select("member", "key", "group", "n", "place"))
+    n, m = F.col("x.n"), F.col("y.n")
+    common = _share_of(n + m, similarity / (1 + similarity))
+    apart = ((F.col("x.member") == F.col("y.member")) & (F.col("x.group") < F.col("y.group"))
+             & (F.least(n, m) >= similarity * F.greatest(n, m))
+             & (1 + F.least(n - F.col("x.place"), m - F.col("y.place")) >= common))
+    return (rare.alias("x").join(rare.alias("y"), apart)
+            .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+
+
+def _share_of(size: Column, share: float) -> Column:
+    """The smallest whole number that is at least this share of ``size``."""
+    return F.ceil(size * share - 1e-9)
