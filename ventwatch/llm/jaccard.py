@@ -42,7 +42,7 @@ PERCENT = 80
 PREFIX = 16
 #: So many more first members are kept, to stand in for common ones.
 SPARE = 32
-CROWD = 32
+CROWD = 8
 NEXT = 2
 
 #: Odd factors: multiplying by one of them puts all 64-bit numbers in another order.
