@@ -76,6 +76,38 @@ def _audit(df: DataFrame, ts: str, channel: str, level: str, rule, **cols) -> Da
     return df.select(*out)
 
 
+#: Channel, level and reported value of the rules about single metrics.
+METRIC_RULES = {
+    "birth_control": ("security", "info", "value_text"),
+    "hardware": ("access", "info", "value_text"),
+    "node_temperature": ("security", "warning", "value_double"),
+    "co2": ("security", "error", "value_double"),
+    "alarm_code": ("security", "error", "code"),
+    "device_temperature": ("security", "warning", "value_double"),
+    "critical_command": ("security", "critical", "value_text"),
+}
+ALERT_RULES = ("node_temperature", "co2", "alarm_code", "device_temperature")
+
+
+def metric_findings(metrics: DataFrame, rule_names=tuple(METRIC_RULES)) -> DataFrame:
+    """Audit rows of all rules about single metrics, in one pass; a metric may fire several."""
+    conditions, text, number = rules.metric_conditions(), F.lit(None).cast("string"), F.lit(None).cast("double")
+    found, any_fires = [], F.lit(False)
+    for name in rule_names:
+        channel, level, value = METRIC_RULES[name]
+        any_fires = any_fires | conditions[name]
+        value_num = {"value_double": F.col("value_double"), "code": rules.truncated(F.col("value_double"))}.get(value, number)
+        found.append(F.when(conditions[name], F.struct(
+            F.lit(channel).alias("channel"), F.lit(level).alias("level"), F.lit(name).alias("rule"),
+            (F.col("value_text") if value == "value_text" else text).alias("value_text"), value_num.alias("value_num"),
+            # a rule reports a device or a metric name only where that tells more than the rule itself
+            F.when(F.lit(name == "device_temperature"), F.col("device_id")).alias("device_id"),
+            F.when(F.lit(name not in ("device_temperature", "hardware")), F.col("metric_name")).alias("metric_name"))))
+    return (metrics.where(any_fires).select(F.col("recv_ts").alias("ts"), "msg_id", "pos", "node_id",
+                                            F.inline(F.array_compact(F.array(*found))))
+            .select(*schemas.AUDIT_COLUMNS))
+
+
 def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "info",
               command_limit: int = 10, data_limit: int = 1000,
               min_uptime_minutes: int = 5, max_age_minutes: int = 60) -> DataFrame:
@@ -86,22 +118,9 @@ def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "i
     sessions = stage(frames.sessions(), frames.spark, "sessions")
     deaths = lifecycle.node_deaths(sessions, min_uptime_minutes)
     parts = [
-        _audit(rules.birth_control_metrics(m, dedup=False), "recv_ts", "security", "info",
-               "birth_control", value_text="value_text"),
-        _audit(rules.hardware_inventory(m, dedup=False), "recv_ts", "access", "info", "hardware",
-               value_text="hardware"),
-        _audit(rules.node_temperature_alerts(m, dedup=False), "recv_ts", "security", "warning",
-               "node_temperature", value_num="value_num"),
-        _audit(rules.co2_alerts(m, dedup=False), "recv_ts", "security", "error", "co2",
-               value_num="value_num"),
-        _audit(rules.alarm_code_alerts(m, dedup=False), "recv_ts", "security", "error",
-               "alarm_code", value_num="alarm_code"),
-        _audit(rules.device_temperature_alerts(m, dedup=False), "recv_ts", "security", "warning",
-               "device_temperature", value_num="value_num"),
+        metric_findings(m),
         _audit(rules.command_audit(msgs, dedup=False), "recv_ts", "security", "warning",
                "command", value_text="topic"),
-        _audit(rules.critical_commands(m, dedup=False), "recv_ts", "security", "critical",
-               "critical_command", value_text="value_text"),
         _audit(rules.parse_failures(msgs, dedup=False), "recv_ts", "security", "error",
                "parse_failure", value_text="topic"),
         rules.message_audit(msgs, dedup=False).select(
@@ -109,7 +128,7 @@ def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "i
             "msg_id", F.lit(None).cast("int").alias("pos"), "node_id",
             F.lit(None).cast("string").alias("device_id"),
             F.lit(None).cast("string").alias("metric_name"),
-            F.lit(None).cast("string").alias("value_text"),
+            F.when(F.col("event") != "birth_seq", F.col("topic")).alias("value_text"),
             F.col("seq").cast("double").alias("value_num")),
         _audit(lifecycle.unregistered_data(msgs, sessions, frames.bucket_seconds), "recv_ts",
                "security", "warning", "unregistered_data", value_text="topic"),
@@ -161,15 +180,7 @@ def node_health_summary(frames: MonitorFrames) -> DataFrame:
                   .groupBy("node_id").agg(F.count(F.lit(1)).alias("unexpected_deaths")))
     unregistered = (lifecycle.unregistered_data(frames.messages, sessions, frames.bucket_seconds)
                     .groupBy("node_id").agg(F.count(F.lit(1)).alias("unregistered_data")))
-    m = frames.metrics
-    alert_parts = [rules.node_temperature_alerts(m, dedup=False), rules.co2_alerts(m, dedup=False),
-                   rules.alarm_code_alerts(m, dedup=False),
-                   rules.device_temperature_alerts(m, dedup=False)]
-    alerts = None
-    for a in alert_parts:
-        a = a.select("node_id")
-        alerts = a if alerts is None else alerts.unionByName(a)
-    alerts = alerts.groupBy("node_id").agg(F.count(F.lit(1)).alias("alerts"))
+    alerts = metric_findings(frames.metrics, ALERT_RULES).groupBy("node_id").agg(F.count("*").alias("alerts"))
     out = (base.join(unexpected, "node_id", "left").join(unregistered, "node_id", "left")
            .join(alerts, "node_id", "left"))
     zero = F.lit(0).cast("bigint")

@@ -13,10 +13,12 @@ per-(node, bucket) summary.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ventwatch.functions.timecols import as_utc, ts_literal, whole_minutes
+from ventwatch.functions.timecols import UTC, as_utc, ts_literal, whole_minutes
 
 LIFECYCLE_TYPES = ("NBIRTH", "NDEATH")
 DEFAULT_BUCKET_SECONDS = 3600
@@ -137,6 +139,27 @@ def stale_nodes(sessions: DataFrame, start, end, max_age_minutes: int = 60) -> D
                          whole_minutes(F.col("birth_ts"), check_ts).alias("age_minutes"))
 
 
+def check_range(messages: DataFrame) -> DataFrame:
+    """First and last minute check over whole UTC days of arrival, and their number.
+
+    One row; none without messages.  The last check is the midnight after the latest
+    arrival, so every message arrives before it.
+    """
+    day = 86_400_000_000
+    start, end = (F.floor(F.unix_micros(f("recv_ts")) / day) * day for f in (F.min, F.max))
+    return (messages.agg((start + MINUTE_US).alias("first"), (end + day).alias("last")).where("first is not null")
+            .select(F.timestamp_micros("first").alias("first_check"), F.timestamp_micros("last").alias("last_check"),
+                    ((F.col("last") - F.col("first")) / MINUTE_US + 1).cast("long").alias("checks")))
+
+
+def checks_of(messages: DataFrame) -> tuple[dt.datetime, dt.datetime]:
+    """First and last check of :func:`check_range`; without messages the last comes first, so there are none."""
+    row = check_range(messages).select(F.unix_micros("first_check"), F.unix_micros("last_check")).first()
+    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
+    first, last = row or (MINUTE_US, 0)
+    return epoch + dt.timedelta(microseconds=first), epoch + dt.timedelta(microseconds=last)
+
+
 def check_ticks(spark: SparkSession, start, end) -> DataFrame:
     """Every whole UTC minute from ``start`` to ``end`` inclusive, as check_ts."""
     s_us = int(as_utc(start).timestamp()) * 1_000_000
@@ -201,7 +224,7 @@ def data_rate_alerts(routed: DataFrame, limit: int = 1000, window: str = "1 minu
 
 
 __all__ = [
-    "check_ticks", "command_rate_alerts", "data_rate_alerts", "lifecycle_events",
+    "check_range", "check_ticks", "checks_of", "command_rate_alerts", "data_rate_alerts", "lifecycle_events",
     "node_deaths", "node_sessions", "registered_node_counts", "registered_nodes", "stale_nodes",
     "unregistered_data",
 ]

@@ -40,68 +40,77 @@ def _distinct(df: DataFrame, keys: list[str], dedup: bool) -> DataFrame:
     return df.dropDuplicates(keys) if dedup else df
 
 
-def _numeric(metrics: DataFrame) -> Column:
-    return F.col("value_kind").isin("int", "float")
+def truncated(number: Column) -> Column:
+    """A double without its fraction, whatever its size."""
+    return number - number % 1
+
+
+def alarm_is_active() -> Column:
+    """Whether a numeric metric, truncated toward zero, is not 0."""
+    return F.coalesce(alarm_code() != 0, F.abs("value_double") >= 1)
+
+
+def alarm_code() -> Column:
+    """A metric's number truncated toward zero; null beyond 64 bits.
+
+    Integers are used exactly; other numbers are truncated from their double value.
+    """
+    return F.when(F.col("value_kind") == "int", F.col("value_long")).otherwise(
+        F.col("value_double").try_cast("bigint"))
+
+
+def metric_conditions(low: float = -10.0, high: float = 60.0, co2_limit: float = 5000.0) -> dict[str, Column]:
+    """When each rule about single metrics fires, by the rule's name."""
+    kind, name, value = F.col("msg_type"), F.col("metric_name"), F.col("value_double")
+    number = F.col("value_kind").isin("int", "float")
+    outside = number & ((value < low) | (value > high))
+    return {
+        "birth_control": (kind == "NBIRTH") & _contains_any(name, BIRTH_CONTROL_NAMES),
+        "hardware": (kind == "NBIRTH") & name.contains(HARDWARE_NAME),
+        "node_temperature": (kind == "NDATA") & name.contains(NODE_TEMPERATURE_NAME) & outside,
+        "co2": (kind == "NDATA") & name.contains(CO2_NAME) & number & (value > co2_limit),
+        "alarm_code": (kind == "NDATA") & name.contains(ALARMS_NAME) & number & alarm_is_active(),
+        "device_temperature": (kind == "DDATA") & (name == DEVICE_TEMPERATURE_NAME) & outside,
+        "critical_command": (kind == "NCMD") & _contains_any(name, CRITICAL_COMMAND_NAMES),
+    }
+
+
+def _firing(metrics: DataFrame, condition: Column, dedup: bool, *columns) -> DataFrame:
+    return (metrics.where(condition).select("msg_id", "pos", "recv_ts", "node_id", *columns)
+            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
 
 
 def birth_control_metrics(metrics: DataFrame, dedup: bool = True) -> DataFrame:
     """NBIRTH metrics naming emergency stop, reboot or rebirth (security, info)."""
-    return (metrics.where((F.col("msg_type") == "NBIRTH")
-                          & _contains_any(F.col("metric_name"), BIRTH_CONTROL_NAMES))
-            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", "value_text")
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions()["birth_control"], dedup, "metric_name", "value_text")
 
 
 def hardware_inventory(metrics: DataFrame, dedup: bool = True) -> DataFrame:
     """Hardware each node reports in its births (access, info)."""
-    return (metrics.where((F.col("msg_type") == "NBIRTH")
-                          & F.col("metric_name").contains(HARDWARE_NAME))
-            .select("msg_id", "pos", "recv_ts", "node_id", F.col("value_text").alias("hardware"))
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions()["hardware"], dedup, F.col("value_text").alias("hardware"))
 
 
 def node_temperature_alerts(metrics: DataFrame, low: float = -10.0, high: float = 60.0, dedup: bool = True) -> DataFrame:
     """NDATA temperatures strictly outside [low, high] (security, warning)."""
-    v = F.col("value_double")
-    return (metrics.where((F.col("msg_type") == "NDATA")
-                          & F.col("metric_name").contains(NODE_TEMPERATURE_NAME)
-                          & _numeric(metrics) & ((v < low) | (v > high)))
-            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", v.alias("value_num"))
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions(low, high)["node_temperature"], dedup, "metric_name",
+                   F.col("value_double").alias("value_num"))
 
 
 def co2_alerts(metrics: DataFrame, limit: float = 5000.0, dedup: bool = True) -> DataFrame:
     """NDATA CO2 readings strictly above ``limit`` (security, error)."""
-    v = F.col("value_double")
-    return (metrics.where((F.col("msg_type") == "NDATA") & F.col("metric_name").contains(CO2_NAME)
-                          & _numeric(metrics) & (v > limit))
-            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", v.alias("value_num"))
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions(co2_limit=limit)["co2"], dedup, "metric_name",
+                   F.col("value_double").alias("value_num"))
 
 
 def alarm_code_alerts(metrics: DataFrame, dedup: bool = True) -> DataFrame:
-    """NDATA alarm codes whose value truncated toward zero is not 0 (security, error).
-
-    Integers are used exactly; other numbers are truncated from their double
-    value.  A code beyond 64 bits is reported with a null ``alarm_code``.
-    """
-    code = F.when(F.col("value_kind") == "int", F.col("value_long")) \
-        .otherwise(F.col("value_double").try_cast("bigint"))
-    return (metrics.where((F.col("msg_type") == "NDATA") & F.col("metric_name").contains(ALARMS_NAME)
-                          & _numeric(metrics))
-            .where(F.coalesce(code != 0, F.abs("value_double") >= 1))
-            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", code.alias("alarm_code"))
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    """NDATA alarm codes whose value truncated toward zero is not 0 (security, error)."""
+    return _firing(metrics, metric_conditions()["alarm_code"], dedup, "metric_name", alarm_code().alias("alarm_code"))
 
 
 def device_temperature_alerts(metrics: DataFrame, low: float = -10.0, high: float = 60.0, dedup: bool = True) -> DataFrame:
     """DDATA metrics named exactly ``temperature`` outside the band (security, warning)."""
-    v = F.col("value_double")
-    return (metrics.where((F.col("msg_type") == "DDATA")
-                          & (F.col("metric_name") == DEVICE_TEMPERATURE_NAME)
-                          & _numeric(metrics) & ((v < low) | (v > high)))
-            .select("msg_id", "pos", "recv_ts", "node_id", "device_id", v.alias("value_num"))
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions(low, high)["device_temperature"], dedup, "device_id",
+                   F.col("value_double").alias("value_num"))
 
 
 def command_audit(routed: DataFrame, dedup: bool = True) -> DataFrame:
@@ -115,10 +124,7 @@ def command_audit(routed: DataFrame, dedup: bool = True) -> DataFrame:
 
 def critical_commands(metrics: DataFrame, dedup: bool = True) -> DataFrame:
     """NCMD metrics naming emergency stop, reboot or shutdown (security, critical)."""
-    return (metrics.where((F.col("msg_type") == "NCMD")
-                          & _contains_any(F.col("metric_name"), CRITICAL_COMMAND_NAMES))
-            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name", "value_text")
-            .transform(lambda d: _distinct(d, ["msg_id", "pos"], dedup)))
+    return _firing(metrics, metric_conditions()["critical_command"], dedup, "metric_name", "value_text")
 
 
 def parse_failures(decoded: DataFrame, dedup: bool = True) -> DataFrame:
@@ -138,8 +144,8 @@ def message_audit(routed: DataFrame, dedup: bool = True) -> DataFrame:
     birth = routed.where(t.isin("NBIRTH", "NDATA", "DDATA", "NDEATH", "UNKNOWN"))
     if "parse_ok" not in routed.columns:
         parsed = F.when(t == "NBIRTH", payload.strict_object(F.col("payload")))
-        birth = birth.select("msg_id", "recv_ts", "msg_type", "node_id", parsed.alias("_v"))
-        birth = birth.select("msg_id", "recv_ts", "msg_type", "node_id",
+        birth = birth.select("msg_id", "recv_ts", "msg_type", "node_id", "topic", parsed.alias("_v"))
+        birth = birth.select("msg_id", "recv_ts", "msg_type", "node_id", "topic",
                              F.col("_v").isNotNull().alias("parse_ok"),
                              payload.json_integer(payload.field(F.col("_v"), "seq")).alias("seq"))
 
@@ -156,8 +162,8 @@ def message_audit(routed: DataFrame, dedup: bool = True) -> DataFrame:
               .when(t.isin("NDATA", "DDATA"), F.array(ev("data", "access", "info")))
               .when(t == "NDEATH", F.array(ev("death", "sparkplug", "warning")))
               .when(t == "UNKNOWN", F.array(ev("unknown", "system", "warning"))))
-    return (birth.select("msg_id", "recv_ts", "msg_type", "node_id", F.explode(events).alias("e"))
+    return (birth.select("msg_id", "recv_ts", "msg_type", "node_id", "topic", F.explode(events).alias("e"))
             .select("msg_id", F.col("e.event").alias("event"), "recv_ts", "msg_type", "node_id",
                     F.col("e.channel").alias("channel"), F.col("e.level").alias("level"),
-                    F.col("e.seq").alias("seq"))
+                    F.col("e.seq").alias("seq"), "topic")
             .transform(lambda d: _distinct(d, ["msg_id", "event"], dedup)))

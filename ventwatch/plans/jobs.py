@@ -5,10 +5,9 @@ returns a DataFrame.  ``data_dir`` holds one Parquet table per name:
 ``messages``, ``table_catalog``, ``subscriptions``, ``register_polls``,
 ``register_map`` and ``tagged_rows``.
 
-Time anchors default to the reporting period of the data: ``now`` is the
-first UTC midnight at or after the latest arrival, and minute checks run
-from the first whole minute after the period start (the UTC midnight at or
-before the earliest arrival) to ``now``.  Jobs that write tables put them in
+Time anchors default to the reporting period of the data, the whole UTC days
+of arrival: ``now`` is the midnight after the latest arrival, and minute
+checks run from the first whole minute after the period start to ``now``.  Jobs that write tables put them in
 a fresh folder below the session's checkpoint root unless ``out`` is given.
 """
 
@@ -18,16 +17,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ventwatch import schemas, sources
-from ventwatch.functions.timecols import UTC, as_utc, utc_day
-from ventwatch.operators import (audit, dashboard, ingest, lifecycle, quality, registers, rules,
+from ventwatch.functions.timecols import as_utc, ts_literal, utc_day
+from ventwatch.operators import (audit, dashboard, episodes, ingest, lifecycle, quality, registers, rules,
                                  subscriptions, tagged)
 from ventwatch.operators.common import bounded_broadcast
-from ventwatch.plans import ingest_job
+from ventwatch.plans import daily_monitor, ingest_job, tagged_store
 from ventwatch.plans.ingest_job import IngestFrames
-from ventwatch.session import exists, stage, work_path
+from ventwatch.session import stage, work_path
 
 # Default dashboard panels.
 PANEL_TABLE = "Room_Temperature"
@@ -41,6 +39,7 @@ PANEL_METRIC_TABLE = "operating_mode"
 REINGEST_FROM_DAY = "2025-06-04"
 REINGEST_TO_DAY = "2025-06-05"
 TAGGED_TABLE = "trades"
+BACKFILL_BEFORE = "2025-06-05"
 
 
 def _path(data_dir: str, name: str) -> str:
@@ -56,17 +55,9 @@ def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_period(spark: SparkSession, data_dir: str) -> tuple[dt.datetime, dt.datetime]:
-    """(UTC midnight at or before the first arrival, first UTC midnight at or after the last)."""
-    row = raw_messages(spark, data_dir).agg(F.unix_micros(F.min("recv_ts")).alias("lo"),
-                                            F.unix_micros(F.max("recv_ts")).alias("hi")).first()
-    epoch = dt.datetime(1970, 1, 1, tzinfo=UTC)
-    lo = epoch + dt.timedelta(microseconds=row["lo"])
-    hi = epoch + dt.timedelta(microseconds=row["hi"])
-    start = dt.datetime(lo.year, lo.month, lo.day, tzinfo=UTC)
-    end = dt.datetime(hi.year, hi.month, hi.day, tzinfo=UTC)
-    if end < hi:
-        end += dt.timedelta(days=1)
-    return start, end
+    """Start of the first arrival's UTC day and end of the last one's; no time at all without messages."""
+    first, last = lifecycle.checks_of(raw_messages(spark, data_dir))
+    return first - dt.timedelta(minutes=1), last
 
 
 def _now(spark, data_dir, now, *bounds):
@@ -156,7 +147,7 @@ def resolve_metric_schema(spark, data_dir):
 # ------------------------------------------------------------------- ingest
 
 def birth_schemas(spark, data_dir):
-    births = _routed(spark, data_dir, types=("NBIRTH",))
+    births = _routed(spark, data_dir, types=("NBIRTH",), dedup=True)
     decoded = ingest.annotate_validation(ingest.decode_payloads(births).drop("payload"))
     return ingest.birth_schemas(IngestFrames(spark, decoded, None).resolved)
 
@@ -386,7 +377,7 @@ def parse_failures(spark, data_dir):
 
 
 def message_audit(spark, data_dir):
-    return rules.message_audit(_routed(spark, data_dir))
+    return rules.message_audit(_routed(spark, data_dir)).drop("topic")
 
 
 def _sessions(spark, data_dir):
@@ -422,6 +413,21 @@ def stale_nodes(spark, data_dir, start=None, end=None, max_age_minutes: int = 60
     return lifecycle.stale_nodes(_sessions(spark, data_dir), start, end, max_age_minutes)
 
 
+def stale_node_check_range(spark, data_dir):
+    """The minute checks that stale_nodes and registered_node_counts cover by default."""
+    return lifecycle.check_range(raw_messages(spark, data_dir))
+
+
+def daily_node_monitor(spark, data_dir, out: str | None = None):
+    """Run the node monitor day by day on a stored registry; return the registry after each day."""
+    return daily_monitor.run_days(spark, raw_messages(spark, data_dir), out or work_path(spark, "daily_monitor"))
+
+
+def alarm_episodes(spark, data_dir):
+    """When each node's alarms began and cleared."""
+    return episodes.alarm_episodes(_metrics(spark, data_dir, ("NDATA",), dedup=True))
+
+
 def registered_node_counts(spark, data_dir, start=None, end=None):
     start, end = _checks(spark, data_dir, start, end)
     return lifecycle.registered_node_counts(spark, _sessions(spark, data_dir), start, end)
@@ -449,6 +455,11 @@ def audit_log(spark, data_dir, min_level: str = "info", start=None, end=None, ou
         *schemas.AUDIT_COLUMNS)
 
 
+def audit_log_value_columns(spark, data_dir, out: str | None = None):
+    """What each audit finding reports: a text or a number."""
+    return audit_log(spark, data_dir, out=out).select("ts", "rule", "msg_id", "pos", "node_id", "value_text", "value_num")
+
+
 def audit_counts_daily(spark, data_dir, start=None, end=None):
     start, end = _checks(spark, data_dir, start, end)
     return audit.audit_counts_daily(audit.audit_log(_monitor(spark, data_dir), start, end))
@@ -502,25 +513,17 @@ def tagged_row_rejects(spark, data_dir):
 
 
 def append_tagged_rows(spark, data_dir, table: str = TAGGED_TABLE, out: str | None = None):
-    """Append the kept rows of ``table`` to a wide store table partitioned by day.
+    """Append the kept rows of ``table`` to a wide store table and return the whole table.
 
     A table that exists keeps its columns and their types; new columns are added.
     """
-    rows, stats = _tagged(spark, data_dir)
-    path = out or work_path(spark, f"store_{table}")
-    stored = spark.read.option("mergeSchema", "true").parquet(path).drop("day") if exists(spark, path) else None
-    cols = (stats.where(F.col("table_name") == table)
-            .orderBy(F.desc("kind"), "first_ts", "first_pos", "column_name").collect())
-    plan = tagged.column_plan([(r["column_name"], r["kind"], r["column_type"]) for r in cols],
-                              dict(stored.dtypes) if stored is not None else {})
-    types = spark.createDataFrame([(table, {c.source: c.kind for c in plan if c.is_field})],
-                                  "table_name string, field_types map<string, string>")
-    checked = tagged.check_rows(rows.where(F.col("table_name") == table), F.broadcast(types))
-    wide = tagged.append_rows(checked, table, plan).withColumn("day", utc_day(F.col("ts")))
-    (wide.repartition("day", F.hour("ts")).sortWithinPartitions("day", "ts")
-     .write.mode("append").partitionBy("day").parquet(path))
-    whole = wide.schema
-    if stored is not None:
-        new = [field for field in wide.schema if field.name not in stored.columns]
-        whole = StructType([*stored.schema, *new])
-    return spark.read.schema(whole).parquet(path).drop("day")
+    rows = sources.read_tagged_rows(spark, _path(data_dir, "tagged_rows"))
+    return tagged_store.append(spark, rows, table, out or work_path(spark, f"store_{table}"))
+
+
+def backfill_tagged_rows(spark, data_dir, table: str = TAGGED_TABLE, split=BACKFILL_BEFORE, out: str | None = None):
+    """Create a store table from the rows since ``split``, then append the older ones to it."""
+    rows = sources.read_tagged_rows(spark, _path(data_dir, "tagged_rows"))
+    path, newer = out or work_path(spark, f"store_{table}"), F.col("ts") >= ts_literal(split)
+    tagged_store.append(spark, rows.where(newer), table, path)
+    return tagged_store.append(spark, rows.where(~newer), table, path)
