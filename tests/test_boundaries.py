@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ventwatch import schemas
 from ventwatch.operators import (dashboard, ingest, lifecycle, registers, rules, subscriptions,
                                  tagged)
+from ventwatch.plans import tagged_store
 from ventwatch.plans.ingest_job import IngestFrames
 
 T0 = dt.datetime(2025, 6, 2, 0, 0, 0)
@@ -350,9 +351,9 @@ def test_tagged_rows(spark):
     rej = {(r["table_name"], r["ts"], r["column_name"], r["bad_text"])
            for r in tagged.tagged_row_rejects(checked).collect()}
     assert rej == {("trades", ts(1), "price", "n/a"), ("trades", ts(2), "note", None)}
-    plan = tagged.column_plan([("symbol", "tag", "STRING"), ("side", "tag", "STRING"), ("venue", "tag", "STRING"),
-                               ("price", "field", "DOUBLE"), ("amount", "field", "DOUBLE"),
-                               ("note", "field", "STRING")], {})
+    plan = tagged_store.new_columns([("symbol", "tag", "STRING"), ("side", "tag", "STRING"), ("venue", "tag", "STRING"),
+                                     ("price", "field", "DOUBLE"), ("amount", "field", "DOUBLE"),
+                                     ("note", "field", "STRING")], [])
     wide = tagged.append_rows(checked, "trades", plan).collect()
     assert len(wide) == 1 and wide[0]["symbol"] == "ETH-USD" and wide[0]["price"] == 5000.0
     assert wide[0]["venue"] is None and wide[0]["note"] is None
