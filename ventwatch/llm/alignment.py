@@ -42,6 +42,8 @@ KEYS_AT_ONCE = 8_000_000
 #: Partial count vectors summed by one task.
 BRANCHES = 16
 PAIRS_AT_ONCE = 1 << 20
+#: Documents whose pairs are looked up together.
+TEXTS_AT_ONCE = 64
 MIX = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 
@@ -297,18 +299,22 @@ def _looked_up(rows: DataFrame, shared, ranks: str, pieces: str, first: bool, la
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(ranks, pieces)
         hashed, best = shared.value
-        for batch in batches:
+        for whole, start in ((batch, start) for batch in batches for start in range(0, len(batch), TEXTS_AT_ONCE)):
+            batch = whole.slice(start, TEXTS_AT_ONCE)
             out = {name: [] for name in names}
             out["doc_id"] = batch.column("doc_id").to_pylist()
             before = [(0, 0)] * len(batch) if first else zip(*(batch.column(c).to_pylist() for c in ("n_best", "count_sum")))
-            for value, (n_best, count_sum) in zip(batch.column("text"), before):
-                text = value.as_py()
-                found = own.align(text)
+            texts = batch.column("text").to_pylist()
+            alignments = [own.align(text) for text in texts]
+            keys = np.concatenate([np.empty(0, np.int64), *(found.keys for found in alignments if found)])
+            index = hashed.index(keys)
+            counts = np.where(index >= 0, hashed.counts[index], 0) if len(hashed.keys) else np.zeros(len(keys), np.int64)
+            is_best, at = (index >= 0) & (counts == best[keys // own.n_b]), 0
+            for text, found, (n_best, count_sum) in zip(texts, alignments, before):
                 if found:
-                    index = hashed.index(found.keys)
-                    keys, counts = found.keys[index >= 0], hashed.counts[index[index >= 0]]
-                    n_best += int((counts == best[keys // own.n_b]).sum())
-                    count_sum += int(counts.sum())
+                    here = slice(at, at := at + len(found.keys))
+                    n_best += int(is_best[here].sum())
+                    count_sum += int(counts[here].sum())
                 if last:
                     sizes = (len(found.a), len(found.b), int(found.group_a[-1]) + 1, len(found.keys)) if found else (0,) * 4
                     for name, size in zip(COUNTS, sizes):
