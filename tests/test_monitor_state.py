@@ -138,6 +138,28 @@ def test_the_audit_stream_survives_an_empty_first_batch(spark, folder, tmp_path)
     assert rows_of(streams.stream_audit_log(spark, data, out=out, checkpoint=ckpt)) == rows_of(jobs.audit_log(spark, data))
 
 
+def test_the_audit_stream_equals_batch_whatever_lands_when(spark, sf001, tmp_path):
+    table = pq.read_table(f"{sf001}/messages.parquet")
+    (tmp_path / "data").mkdir()
+    out, ckpt, step = str(tmp_path / "out"), str(tmp_path / "ckpt"), -(-table.num_rows // 3)
+    for i, start in enumerate((2 * step, 0, step)):  # the last days land first
+        pq.write_table(table.slice(start, step), tmp_path / "data" / f"messages-{i}.parquet")
+        found = streams.stream_audit_log(spark, str(tmp_path / "data"), out=out, checkpoint=ckpt)
+    want = jobs.audit_log(spark, sf001)
+    assert found.count() == want.count() > 1000
+    assert found.exceptAll(want).count() == 0
+
+
+def test_a_late_message_adds_to_its_own_day_of_the_audit_only(spark, folder, tmp_path):
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    streams.stream_audit_log(spark, folder([message(i, "NDATA", "n", [], 1440 * i) for i in range(4)]), out=out, checkpoint=ckpt)
+    late = folder([message(20, "NCMD", "m", [], 1500), message(21, "NDATA", "m", [], 1501)], mode="append")
+    found = streams.stream_audit_log(spark, late, out=out, checkpoint=ckpt)
+    assert rows_of(found) == rows_of(jobs.audit_log(spark, late))
+    written = {(p.parent.parent.name, p.parent.name) for p in (tmp_path / "out" / "audit").glob("*/*/batch_id=1")}
+    assert written == {(f"channel={c}", "day=2025-06-03") for c in ("access", "security", "system")}
+
+
 @pytest.fixture
 def append(spark, tmp_path):
     def add(tags, *fields):

@@ -108,48 +108,61 @@ def metric_findings(metrics: DataFrame, rule_names=tuple(METRIC_RULES)) -> DataF
             .select(*schemas.AUDIT_COLUMNS))
 
 
+def message_findings(frames: MonitorFrames) -> DataFrame:
+    """Audit rows that follow from a message alone, whatever arrived before it."""
+    msgs = frames.messages
+    return (metric_findings(frames.metrics)
+            .unionByName(_audit(rules.command_audit(msgs, dedup=False), "recv_ts", "security", "warning",
+                                "command", value_text="topic"))
+            .unionByName(_audit(rules.parse_failures(msgs, dedup=False), "recv_ts", "security", "error",
+                                "parse_failure", value_text="topic"))
+            .unionByName(rules.message_audit(msgs, dedup=False).select(
+                F.col("recv_ts").alias("ts"), "channel", "level", F.col("event").alias("rule"),
+                "msg_id", F.lit(None).cast("int").alias("pos"), "node_id",
+                F.lit(None).cast("string").alias("device_id"),
+                F.lit(None).cast("string").alias("metric_name"),
+                F.when(F.col("event") != "birth_seq", F.col("topic")).alias("value_text"),
+                F.col("seq").cast("double").alias("value_num"))))
+
+
+def registry_findings(spark: SparkSession, data: DataFrame, sessions: DataFrame, checks: list[tuple],
+                      min_uptime_minutes: int = 5, max_age_minutes: int = 60,
+                      bucket_seconds: int = lifecycle.DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Audit rows about registered nodes; ``checks`` are ranges of minute checks, as first and last."""
+    deaths = lifecycle.node_deaths(sessions, min_uptime_minutes)
+    found = _audit(lifecycle.unregistered_data(data, sessions, bucket_seconds), "recv_ts",
+                   "security", "warning", "unregistered_data", value_text="topic")
+    found = found.unionByName(_audit(deaths.where(F.col("unexpected")), "death_ts", "security", "error",
+                                     "unexpected_death", msg_id="death_msg_id", value_num="uptime_minutes"))
+    found = found.unionByName(_audit(deaths.where(~F.col("unexpected")), "death_ts", "sparkplug", "info",
+                                     "normal_death", msg_id="death_msg_id", value_num="uptime_minutes"))
+    for start, end in checks:
+        found = found.unionByName(_audit(lifecycle.stale_nodes(sessions, start, end, max_age_minutes),
+                                         "check_ts", "security", "warning", "stale_node", value_num="age_minutes"))
+        found = found.unionByName(_audit(lifecycle.registered_node_counts(spark, sessions, start, end),
+                                         "check_ts", "system", "info", "registered_count", value_num="registered_nodes"))
+    return found
+
+
+def rate_findings(commands: DataFrame, data: DataFrame) -> DataFrame:
+    """Audit rows of the minutes with too many commands or data messages."""
+    return _audit(commands, "window_end", "security", "error", "command_rate", value_num="commands").unionByName(
+        _audit(data, "window_end", "security", "warning", "data_rate", value_num="messages"))
+
+
 def audit_log(frames: MonitorFrames, check_start, check_end, min_level: str = "info",
               command_limit: int = 10, data_limit: int = 1000,
               min_uptime_minutes: int = 5, max_age_minutes: int = 60) -> DataFrame:
     """All monitor findings with channel, level and rule, at ``min_level`` or above."""
     if min_level not in LEVELS:
         raise ValueError(f"min_level must be one of {LEVELS}, not {min_level!r}")
-    m, msgs = frames.metrics, frames.messages
-    sessions = stage(frames.sessions(), frames.spark, "sessions")
-    deaths = lifecycle.node_deaths(sessions, min_uptime_minutes)
-    parts = [
-        metric_findings(m),
-        _audit(rules.command_audit(msgs, dedup=False), "recv_ts", "security", "warning",
-               "command", value_text="topic"),
-        _audit(rules.parse_failures(msgs, dedup=False), "recv_ts", "security", "error",
-               "parse_failure", value_text="topic"),
-        rules.message_audit(msgs, dedup=False).select(
-            F.col("recv_ts").alias("ts"), "channel", "level", F.col("event").alias("rule"),
-            "msg_id", F.lit(None).cast("int").alias("pos"), "node_id",
-            F.lit(None).cast("string").alias("device_id"),
-            F.lit(None).cast("string").alias("metric_name"),
-            F.when(F.col("event") != "birth_seq", F.col("topic")).alias("value_text"),
-            F.col("seq").cast("double").alias("value_num")),
-        _audit(lifecycle.unregistered_data(msgs, sessions, frames.bucket_seconds), "recv_ts",
-               "security", "warning", "unregistered_data", value_text="topic"),
-        _audit(deaths.where(F.col("unexpected")), "death_ts", "security", "error",
-               "unexpected_death", msg_id="death_msg_id", value_num="uptime_minutes"),
-        _audit(deaths.where(~F.col("unexpected")), "death_ts", "sparkplug", "info",
-               "normal_death", msg_id="death_msg_id", value_num="uptime_minutes"),
-        _audit(lifecycle.stale_nodes(sessions, check_start, check_end, max_age_minutes),
-               "check_ts", "security", "warning", "stale_node", value_num="age_minutes"),
-        _audit(lifecycle.registered_node_counts(frames.spark, sessions, check_start, check_end),
-               "check_ts", "system", "info", "registered_count", value_num="registered_nodes"),
-        _audit(lifecycle.command_rate_alerts(msgs, command_limit), "window_end", "security",
-               "error", "command_rate", value_num="commands"),
-        _audit(lifecycle.data_rate_alerts(msgs, data_limit), "window_end", "security",
-               "warning", "data_rate", value_num="messages"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    keep = list(LEVELS[LEVELS.index(min_level):])
-    return out.where(F.col("level").isin(*keep))
+    msgs, sessions = frames.messages, stage(frames.sessions(), frames.spark, "sessions")
+    found = (message_findings(frames)
+             .unionByName(registry_findings(frames.spark, msgs, sessions, [(check_start, check_end)],
+                                            min_uptime_minutes, max_age_minutes, frames.bucket_seconds))
+             .unionByName(rate_findings(lifecycle.command_rate_alerts(msgs, command_limit),
+                                        lifecycle.data_rate_alerts(msgs, data_limit))))
+    return found.where(F.col("level").isin(*LEVELS[LEVELS.index(min_level):]))
 
 
 def write_audit(audit: DataFrame, path: str, mode: str = "overwrite") -> None:
