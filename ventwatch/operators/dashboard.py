@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ventwatch.functions.timecols import UTC, as_utc, ms_literal, resolve_range
@@ -51,6 +51,22 @@ def _newest_first(df: DataFrame) -> DataFrame:
     return df.orderBy(F.col("timestamp").desc(), F.col("msg_id").desc(), F.col("pos").desc())
 
 
+def _newest_rows(rows: DataFrame, limit: int, days: list[dt.date] | None) -> DataFrame:
+    """The newest ``limit`` rows.
+
+    ``days`` are the day folders of a stored table, newest first.  With them only as many
+    folders are read as it takes to find enough rows; each try takes twice as many.
+    """
+    take = 1
+    while days and take < len(days):
+        newest = rows.where(F.col("day") >= F.lit(days[take - 1]))
+        if newest.limit(int(limit)).count() == int(limit):
+            rows = newest
+            break
+        take *= 2
+    return _newest_first(rows).limit(int(limit))
+
+
 def _oldest_first(df: DataFrame) -> DataFrame:
     return df.orderBy("timestamp", "msg_id", "pos")
 
@@ -80,27 +96,27 @@ def resolve_table(catalog_names: set[str], table: str) -> str:
 
 
 def recent_rows(readings: DataFrame, catalog_names: set[str], table: str, hours: int = DEFAULT_HOURS,
-                limit: int = DEFAULT_LIMIT, now=None) -> DataFrame:
+                limit: int = DEFAULT_LIMIT, now=None, days: list[dt.date] | None = None) -> DataFrame:
     """Newest rows of one metric table with timestamp >= now - hours."""
     _check_non_negative(hours=hours, limit=limit)
     name = resolve_table(catalog_names, table)
     lo = _now_ms(now) - int(hours * 3_600_000)
     rows = _time_window(readings.where(F.col("table_name") == name), lo, None)
-    return (_newest_first(rows).limit(int(limit))
+    return (_newest_rows(rows, limit, days)
             .select("timestamp", F.col("node_id").alias("node_name"),
                     F.col("device_id").alias("device_name"),
                     "value_double", "value_long", "value_bool", "status", "msg_id", "pos"))
 
 
 def recent_sensor_data(sensor: DataFrame, hours: int = DEFAULT_HOURS, limit: int = DEFAULT_LIMIT,
-                       device_id: str | None = None, now=None) -> DataFrame:
+                       device_id: str | None = None, now=None, days: list[dt.date] | None = None) -> DataFrame:
     """Newest sensor_data rows within the look-back, optionally of one device."""
     _check_non_negative(hours=hours, limit=limit)
     lo = _now_ms(now) - int(hours * 3_600_000)
     rows = _time_window(sensor, lo, None)
     if device_id:
         rows = rows.where(F.col("device_id") == device_id)
-    return (_newest_first(rows).limit(int(limit))
+    return (_newest_rows(rows, limit, days)
             .select("timestamp", "node_id", "device_id", "metric_name", "metric_value",
                     "msg_id", "pos"))
 
@@ -174,11 +190,11 @@ def node_series_datapoints(spark: SparkSession, node_data: DataFrame, metric_nam
 
 
 def latest_readings(sensor: DataFrame, node_id: str | None = None,
-                    limit: int = DEFAULT_LIMIT) -> DataFrame:
+                    limit: int = DEFAULT_LIMIT, days: list[dt.date] | None = None) -> DataFrame:
     """The newest ``limit`` sensor_data rows overall, optionally of one node."""
     _check_non_negative(limit=limit)
     rows = sensor.where(F.col("node_id") == node_id) if node_id else sensor
-    return (_newest_first(rows).limit(int(limit))
+    return (_newest_rows(rows, limit, days)
             .select(F.unix_millis("timestamp").alias("time_ms"), "node_id", "device_id",
                     "metric_name", "metric_value", "msg_id", "pos"))
 
@@ -261,3 +277,19 @@ def sensor_rollup_hourly(sensor: DataFrame) -> DataFrame:
         F.count("*").alias("readings"), F.min(value).alias("min_value"), F.max(value).alias("max_value"),
         F.avg(value).alias("avg_value"),
         F.max_by(value, F.struct("timestamp", "msg_id", "pos")).alias("last_value"))
+
+
+def browse_store(catalog: DataFrame, readings: DataFrame, hours: int = DEFAULT_HOURS, limit: int = DEFAULT_LIMIT,
+                 now=None) -> DataFrame:
+    """Every metric table with its newest readings, numbered from 1.
+
+    A table without readings in the look-back has one row with number 0.
+    """
+    _check_non_negative(hours=hours, limit=limit)
+    newest = Window.partitionBy("table_name").orderBy(F.desc("timestamp"), F.desc("msg_id"), F.desc("pos"))
+    rows = (_time_window(readings, _now_ms(now) - int(hours * 3_600_000), None)
+            .withColumn("row_no", F.row_number().over(newest)).where(F.col("row_no") <= int(limit)))
+    return catalog.select("table_name", "column_type").join(rows, "table_name", "left").select(
+        "table_name", "column_type", F.coalesce("row_no", F.lit(0)).alias("row_no"), "timestamp",
+        F.col("node_id").alias("node_name"), F.col("device_id").alias("device_name"),
+        "value_double", "value_long", "value_bool", "status", "msg_id", "pos")

@@ -107,6 +107,39 @@ def alarm_code_alerts(metrics: DataFrame, dedup: bool = True) -> DataFrame:
     return _firing(metrics, metric_conditions()["alarm_code"], dedup, "metric_name", alarm_code().alias("alarm_code"))
 
 
+def written_integer(number: Column) -> Column:
+    """The text of a JSON number, truncated toward zero, as an exact decimal; null beyond 38 digits."""
+    def part(group: int) -> Column:
+        return F.regexp_extract(number, r"^(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([-+]?[0-9]+))?$", group)
+
+    digits = F.concat(part(2), part(3))
+    significant = F.ltrim(digits, F.lit("0"))
+    exponent = F.when(part(4) == "", 0).otherwise(part(4).try_cast("int")).cast("long")
+    size = F.length(part(2)) + exponent - (F.length(digits) - F.length(significant))  # digits before the point
+    whole = F.rpad(F.substring(significant, F.lit(1), size.cast("int")), size.cast("int"), F.lit("0"))
+    return F.when(size <= 0, F.lit(0).cast("decimal(38,0)")).when(
+        size <= 38, F.concat(part(1), whole).try_cast("decimal(38,0)"))
+
+
+#: The next number of a JSON text outside its strings, and all that precedes it.
+NEXT_NUMBER = r'''\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][-+0-9.eE]*)'''
+
+
+def exact_alarm_codes(metrics: DataFrame) -> DataFrame:
+    """Alarm codes of any size, with every digit that the payload writes.
+
+    ``metrics`` are those of distinct messages and carry the ``payload`` they come from.  It is
+    read again only for metrics that fire, as their decoded value may be a rounded double.  Its
+    numbers are put in quotes first, so that the parser keeps them as they are written.
+    """
+    quoted = F.regexp_replace("payload", NEXT_NUMBER, '$1"$2"')
+    element = F.get(F.from_json(quoted, "metrics array<string>")["metrics"], F.col("pos"))
+    return (metrics.where(metric_conditions()["alarm_code"])
+            .select("msg_id", "pos", "recv_ts", "node_id", "metric_name",
+                    written_integer(F.from_json(element, "value string")["value"]).alias("alarm_code"),
+                    F.col("value_double").alias("value_num")))
+
+
 def device_temperature_alerts(metrics: DataFrame, low: float = -10.0, high: float = 60.0, dedup: bool = True) -> DataFrame:
     """DDATA metrics named exactly ``temperature`` outside the band (security, warning)."""
     return _firing(metrics, metric_conditions(low, high)["device_temperature"], dedup, "device_id",

@@ -136,6 +136,11 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.READINGS).parquet(path)
 
 
+def read_catalog(spark: SparkSession, store: str) -> DataFrame:
+    """The metric catalog of the store that :func:`ingest_messages` wrote."""
+    return spark.read.parquet(f"{store.rstrip('/')}/catalog")
+
+
 def reingest_days(spark: SparkSession, raw_messages: DataFrame, table_catalog: DataFrame | None,
                   readings_path: str, from_day, to_day, time_unit: str = "s") -> DataFrame:
     """Rebuild the readings of payload days ``from_day``..``to_day`` in place.

@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from ventwatch import schemas, sources
 from ventwatch.functions.timecols import as_utc, ts_literal, utc_day
-from ventwatch.operators import (audit, dashboard, episodes, ingest, lifecycle, quality, registers, rules,
+from ventwatch.operators import (audit, dashboard, devices, episodes, ingest, lifecycle, quality, registers, rules,
                                  subscriptions, tagged)
 from ventwatch.operators.common import bounded_broadcast
 from ventwatch.plans import daily_monitor, ingest_job, tagged_store
 from ventwatch.plans.ingest_job import IngestFrames
-from ventwatch.session import stage, work_path
+from ventwatch.session import exists, partition_values, stage, work_path
 
 # Default dashboard panels.
 PANEL_TABLE = "Room_Temperature"
@@ -91,10 +91,10 @@ def _routed(spark, data_dir, types=None, dedup=False) -> DataFrame:
     return ingest.routed_messages(raw_messages(spark, data_dir), types=types, dedup=dedup)
 
 
-def _catalog_names(frames: IngestFrames, table: str) -> set[str]:
+def _catalog_names(catalog: DataFrame, table: str) -> set[str]:
     """The catalog's names that a requested table could mean: itself, or none."""
     wanted = dashboard.lookup_name(table)
-    found = frames.catalog.where(F.col("table_name").isin(wanted, table)).select("table_name").distinct()
+    found = catalog.where(F.col("table_name").isin(wanted, table)).select("table_name").distinct()
     return {r["table_name"] for r in found.collect()}
 
 
@@ -186,9 +186,9 @@ def sensor_data(spark, data_dir, out: str | None = None):
                                               "metric_name", "metric_value", "msg_id", "pos")
 
 
-def metric_table(spark, data_dir, table_name: str = PANEL_METRIC_TABLE):
-    frames = _ingest(spark, data_dir)
-    return ingest.metric_table(frames.readings(), _catalog_names(frames, table_name), table_name)
+def metric_table(spark, data_dir, table_name: str = PANEL_METRIC_TABLE, store: str | None = None):
+    readings, names, _ = _table_readings(spark, data_dir, table_name, store)
+    return ingest.metric_table(readings, names, table_name)
 
 
 def ingest_messages(spark, data_dir, out: str | None = None):
@@ -252,20 +252,50 @@ def _node_data(spark, data_dir, store: str | None = None) -> DataFrame:
     return ingest.node_readings(ingest.explode_metrics(ingest.decode_payloads(routed)))
 
 
-def list_tables(spark, data_dir):
-    return dashboard.list_tables(_ingest(spark, data_dir).catalog)
+def _stored_days(spark, path: str | None) -> list[dt.date] | None:
+    """Days of a stored table that is partitioned by day, newest first."""
+    return [dt.date.fromisoformat(day) for day in reversed(partition_values(spark, path, "day"))] if path else None
 
 
-def recent_rows(spark, data_dir, table: str = PANEL_TABLE, hours: int = 24, limit: int = 100, now=None):
-    frames = _ingest(spark, data_dir)
-    return dashboard.recent_rows(frames.readings(), _catalog_names(frames, table), table, hours, limit,
-                                 _now(spark, data_dir, now))
+def _sensor_days(spark, store: str | None) -> list[dt.date] | None:
+    return _stored_days(spark, store and f"{store.rstrip('/')}/sensor_data")
+
+
+def _catalog(spark, data_dir, store: str | None = None) -> DataFrame:
+    return ingest_job.read_catalog(spark, store) if store else _ingest(spark, data_dir).catalog
+
+
+def list_tables(spark, data_dir, store: str | None = None):
+    return dashboard.list_tables(_catalog(spark, data_dir, store))
+
+
+def recent_rows(spark, data_dir, table: str = PANEL_TABLE, hours: int = 24, limit: int = 100, now=None,
+                store: str | None = None):
+    readings, names, days = _table_readings(spark, data_dir, table, store)
+    return dashboard.recent_rows(readings, names, table, hours, limit, _now(spark, data_dir, now), days)
+
+
+def _table_readings(spark, data_dir, table: str, store: str | None):
+    """Readings, the catalog's names that ``table`` could mean, and the table's stored days."""
+    if not store:
+        frames = _ingest(spark, data_dir)
+        return frames.readings(), _catalog_names(frames.catalog, table), None
+    names = _catalog_names(ingest_job.read_catalog(spark, store), table)
+    path = f"{store.rstrip('/')}/readings"
+    folder = f"{path}/table_name={dashboard.lookup_name(table)}"
+    return ingest_job.read_readings(spark, path), names, _stored_days(spark, folder) if exists(spark, folder) else None
+
+
+def browse_store(spark, store: str, hours: int = 24, limit: int = 100, now=None):
+    """Every metric table of a store with its newest readings, from its catalog and readings alone."""
+    return dashboard.browse_store(ingest_job.read_catalog(spark, store),
+                                  ingest_job.read_readings(spark, f"{store.rstrip('/')}/readings"), hours, limit, now)
 
 
 def recent_sensor_data(spark, data_dir, hours: int = 24, limit: int = 100, device_id=None, now=None,
                        store: str | None = None):
     return dashboard.recent_sensor_data(_sensor(spark, data_dir, store), hours, limit, device_id,
-                                        _now(spark, data_dir, now))
+                                        _now(spark, data_dir, now), _sensor_days(spark, store))
 
 
 def sensor_timeseries(spark, data_dir, metric_name: str = PANEL_SENSOR_METRIC, node_id=PANEL_NODE,
@@ -297,7 +327,7 @@ def node_series_datapoints(spark, data_dir, metric_name: str = PANEL_NODE_METRIC
 
 
 def latest_readings(spark, data_dir, node_id=None, limit: int = 100, store: str | None = None):
-    return dashboard.latest_readings(_sensor(spark, data_dir, store), node_id, limit)
+    return dashboard.latest_readings(_sensor(spark, data_dir, store), node_id, limit, _sensor_days(spark, store))
 
 
 def available_metrics(spark, data_dir, store: str | None = None):
@@ -359,6 +389,16 @@ def alarm_code_alerts(spark, data_dir):
     return rules.alarm_code_alerts(_metrics(spark, data_dir, ("NDATA",)))
 
 
+def alarm_code_alerts_wide(spark, data_dir):
+    """Alarm codes with all their digits, from both message tables."""
+    found = []
+    for source in ("messages", "wide_alarm_messages"):
+        routed = ingest.routed_messages(sources.read_messages_raw(spark, _path(data_dir, source)), types=("NDATA",))
+        metrics = ingest.explode_metrics(ingest.decode_payloads(routed), extra=["payload"])
+        found.append(rules.exact_alarm_codes(metrics).select(F.lit(source).alias("source"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def device_temperature_alerts(spark, data_dir, low: float = -10.0, high: float = 60.0):
     return rules.device_temperature_alerts(_metrics(spark, data_dir, ("DDATA",)), low, high)
 
@@ -399,6 +439,18 @@ def node_uptime_daily(spark, data_dir):
     return lifecycle.node_uptime_daily(_sessions(spark, data_dir), last or 0)
 
 
+def device_outages(spark, data_dir, max_silence_minutes: int = 60):
+    """When single devices stopped sending data and when they came back."""
+    last = raw_messages(spark, data_dir).agg(F.max("recv_ts").alias("t")).select(F.unix_micros("t")).first()[0]
+    return devices.device_outages(_routed(spark, data_dir, types=("DDATA",)), last or 0, max_silence_minutes)
+
+
+def undeclared_metrics(spark, data_dir):
+    """Metrics that devices send although their node did not announce them."""
+    routed = _routed(spark, data_dir, types=("NBIRTH", "DDATA"), dedup=True)
+    return devices.undeclared_metrics(stage(ingest.decode_payloads(routed).drop("payload"), spark, "decoded"))
+
+
 def unregistered_data(spark, data_dir):
     return lifecycle.unregistered_data(_routed(spark, data_dir, types=("NDATA",)),
                                        _sessions(spark, data_dir))

@@ -77,6 +77,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values of the folders by which the table at ``path`` is partitioned first, sorted."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(name.split("=", 1)[1] for name in names if name.startswith(f"{column}="))
+
+
 #: Folders this process has staged tables in.
 _staged: list[str] = []
 
