@@ -45,11 +45,11 @@ def undeclared_metrics(decoded: DataFrame) -> DataFrame:
     announced = ingest.explode_metrics(births).select(F.col("msg_id").alias("birth"), "metric_name").distinct()
     readings = (ingest.explode_metrics(decoded.where("msg_type = 'DDATA' and node_id != ''"))
                 .select("node_id", "metric_name", "recv_ts", "msg_id", _hour("recv_ts").alias("hour")))
-    last_hour = decoded.agg(F.max(_hour("recv_ts")).alias("last_hour"))  # one row
-    terms = (lifecycle.node_sessions(births).join(F.broadcast(last_hour), F.lit(True))
+    last_hour = readings.groupBy("node_id").agg(F.max("hour").alias("last_hour"))
+    terms = (lifecycle.node_sessions(births).join(last_hour, "node_id").where(_hour("birth_ts") <= F.col("last_hour"))
              .select("node_id", F.col("birth_msg_id").alias("birth"), F.struct("birth_ts", "birth_msg_id").alias("since"),
                      F.when(F.col("end_ts").isNotNull(), F.struct("end_ts", "end_msg_id")).alias("until"),
-                     F.explode(F.sequence(_hour("birth_ts"), F.coalesce(_hour("end_ts"), "last_hour"))).alias("hour")))
+                     F.explode(F.sequence(_hour("birth_ts"), F.least(_hour("end_ts"), "last_hour"))).alias("hour")))
     when = F.struct("recv_ts", "msg_id")
     in_force = [readings["node_id"] == terms["node_id"], readings["hour"] == terms["hour"],
                 when > F.col("since"), F.col("until").isNull() | (when < F.col("until"))]
