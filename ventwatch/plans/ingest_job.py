@@ -30,6 +30,8 @@ from ventwatch.operators import common, ingest
 from ventwatch.session import stage
 
 INGEST_TYPES = ("NBIRTH", "DDATA", "NDATA")
+CATALOG = ("table_name string, column_type string, value_column string, source string, "
+           "first_recv_ts timestamp, first_msg_id long")
 
 
 @dataclass
@@ -44,9 +46,7 @@ class IngestFrames:
     def build(cls, spark: SparkSession, raw_messages: DataFrame,
               table_catalog: DataFrame | None = None, time_unit: str = "s",
               types=INGEST_TYPES, staged: bool = True) -> "IngestFrames":
-        routed = ingest.routed_messages(raw_messages, types=types)
-        decoded = ingest.annotate_validation(
-            ingest.decode_payloads(routed, time_unit).drop("payload"))
+        decoded = cls.decode(raw_messages, time_unit, types)
         if staged:
             decoded = stage(decoded, spark, "decoded")
         decls = ingest.declarations(cls._resolved(decoded))
@@ -55,6 +55,12 @@ class IngestFrames:
             catalog = stage(catalog, spark, "catalog")
         return cls(spark, decoded, catalog)
 
+    @staticmethod
+    def decode(raw_messages: DataFrame, time_unit: str = "s", types=INGEST_TYPES) -> DataFrame:
+        """Distinct messages of ``types`` with their metrics and the strict check's verdict."""
+        routed = ingest.routed_messages(raw_messages, types=types)
+        return ingest.annotate_validation(ingest.decode_payloads(routed, time_unit).drop("payload"))
+
     @staticmethod
     def _resolved(decoded: DataFrame) -> DataFrame:
         return ingest.resolve_metric_schema(
@@ -103,10 +109,22 @@ def write_readings(readings: DataFrame, path: str, mode: str = "overwrite",
      .partitionBy("table_name", "day").parquet(path))
 
 
-def write_by_day(df: DataFrame, path: str, ts_col: str = "timestamp", mode: str = "overwrite") -> None:
+def write_by_day(df: DataFrame, path: str, ts_col: str = "timestamp", mode: str = "overwrite",
+                 dynamic: bool = False) -> None:
     """Write a long table partitioned by its ``day`` column, sorted by time."""
     (df.repartition("day", F.hour(ts_col)).sortWithinPartitions("day", ts_col)
-     .write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("day").parquet(path))
+     .write.mode(mode).option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy("day").parquet(path))
+
+
+def empty_vanished(stored: DataFrame, kept: DataFrame, keys: list[str]) -> None:
+    """Overwrite with no rows each folder of ``stored`` whose partition ``keys`` are not among ``kept``."""
+    folder = F.regexp_extract(F.input_file_name(), "^(.*)/[^/]*$", 1)
+    stale = (stored.select(*keys, folder.alias("folder")).distinct()
+             .join(kept.select(*keys).distinct(), keys, "left_anti").select("folder").distinct())
+    nothing = kept.drop(*keys).limit(0)
+    for row in stale.collect():  # partitions that vanished, named by folder
+        nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
 
 
 def ingest_messages(spark: SparkSession, raw_messages: DataFrame, table_catalog: DataFrame | None,
@@ -137,8 +155,21 @@ def read_readings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_catalog(spark: SparkSession, store: str) -> DataFrame:
-    """The metric catalog of the store that :func:`ingest_messages` wrote."""
-    return spark.read.parquet(f"{store.rstrip('/')}/catalog")
+    """The metric catalog of the store that :func:`ingest_messages` wrote, later changes included."""
+    stored = spark.read.schema(f"{CATALOG}, version int").parquet(f"{store.rstrip('/')}/catalog")
+    row = F.struct(*[c for c in stored.columns if c != "version"])
+    return (stored.groupBy("table_name").agg(F.max_by(row, F.coalesce("version", F.lit(0))).alias("row"))
+            .select("row.*"))
+
+
+def change_catalog(spark: SparkSession, store: str, rows: DataFrame) -> None:
+    """Add ``rows`` to a store's catalog; each replaces the table's earlier row.
+
+    Changes are appended under a new version, so the catalog can be read at any moment of it.
+    """
+    path = f"{store.rstrip('/')}/catalog"
+    version = spark.read.schema("version int").parquet(path).agg(F.max("version")).first()[0] or 0
+    rows.withColumn("version", F.lit(version + 1)).coalesce(1).write.mode("append").parquet(path)
 
 
 def reingest_days(spark: SparkSession, raw_messages: DataFrame, table_catalog: DataFrame | None,
@@ -160,12 +191,5 @@ def reingest_days(spark: SparkSession, raw_messages: DataFrame, table_catalog: D
     rebuilt = stage(ranged.readings().select(*schemas.READING_COLUMNS), spark, "rebuilt")
     write_readings(rebuilt, readings_path, dynamic=True)
 
-    keys = ["table_name", "day"]
-    folder = F.regexp_extract(F.input_file_name(), "^(.*)/[^/]*$", 1)
-    stale = (read_readings(spark, readings_path).where(in_range(F.col("day")))
-             .select(*keys, folder.alias("folder")).distinct()
-             .join(rebuilt.select(*keys).distinct(), keys, "left_anti").select("folder").distinct())
-    nothing = rebuilt.drop(*keys).limit(0)
-    for row in stale.collect():  # table-days that vanished, named by folder
-        nothing.write.mode("overwrite").parquet(unquote(row["folder"]))
+    empty_vanished(read_readings(spark, readings_path).where(in_range(F.col("day"))), rebuilt, ["table_name", "day"])
     return rebuilt

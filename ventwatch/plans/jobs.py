@@ -23,7 +23,7 @@ from ventwatch.functions.timecols import as_utc, ts_literal, utc_day
 from ventwatch.operators import (audit, dashboard, devices, episodes, ingest, lifecycle, quality, registers, rules,
                                  subscriptions, tagged)
 from ventwatch.operators.common import bounded_broadcast
-from ventwatch.plans import daily_monitor, ingest_job, tagged_store
+from ventwatch.plans import daily_monitor, ingest_job, store_changes, tagged_store
 from ventwatch.plans.ingest_job import IngestFrames
 from ventwatch.session import exists, partition_values, stage, work_path
 
@@ -281,15 +281,16 @@ def _table_readings(spark, data_dir, table: str, store: str | None):
         frames = _ingest(spark, data_dir)
         return frames.readings(), _catalog_names(frames.catalog, table), None
     names = _catalog_names(ingest_job.read_catalog(spark, store), table)
-    path = f"{store.rstrip('/')}/readings"
-    folder = f"{path}/table_name={dashboard.lookup_name(table)}"
-    return ingest_job.read_readings(spark, path), names, _stored_days(spark, folder) if exists(spark, folder) else None
+    folders = [f"{store.rstrip('/')}/{part}/table_name={dashboard.lookup_name(table)}" for part in ("readings", "unit_readings")]
+    days = {day for folder in folders if exists(spark, folder) for day in _stored_days(spark, folder)}
+    days = sorted(days, reverse=True) or None
+    return store_changes.stored_readings(spark, store), names, days
 
 
 def browse_store(spark, store: str, hours: int = 24, limit: int = 100, now=None):
     """Every metric table of a store with its newest readings, from its catalog and readings alone."""
     return dashboard.browse_store(ingest_job.read_catalog(spark, store),
-                                  ingest_job.read_readings(spark, f"{store.rstrip('/')}/readings"), hours, limit, now)
+                                  store_changes.stored_readings(spark, store), hours, limit, now)
 
 
 def recent_sensor_data(spark, data_dir, hours: int = 24, limit: int = 100, device_id=None, now=None,
@@ -545,6 +546,16 @@ def register_error_counts(spark, data_dir):
     return registers.register_error_counts(_decoded_polls(spark, data_dir))
 
 
+def store_unit_polls(spark, data_dir, store: str):
+    """Add the units' register readings to a store; return them as stored."""
+    return store_changes.store_unit_polls(spark, store, _decoded_polls(spark, data_dir))
+
+
+def retype_metric_tables(spark, data_dir, store: str, corrections: dict[str, str]):
+    """Give tables of a store other column types; return the readings these tables hold now."""
+    return store_changes.retype_metric_tables(spark, store, raw_messages(spark, data_dir), corrections)
+
+
 # ------------------------------------------------------------------- tagged
 
 def _tagged(spark, data_dir):
