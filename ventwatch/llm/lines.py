@@ -49,6 +49,8 @@ ROW_WORDS = 5
 SIMILARITY = 0.8
 #: The texts of lines to compare are sent to every executor up to this size in all.
 BROADCAST_BYTES = 32 << 20
+#: Up to this size in all, their shingle sets are sent instead, of at most 4 bytes for each of text.
+BROADCAST_TEXT_TO_HASH = 12 << 20
 #: So many shared bands (some 20 bytes each) are sent too, which saves shuffling all bands.
 BROADCAST_BANDS = 1_000_000
 
@@ -113,18 +115,25 @@ def _bands(signatures: DataFrame) -> DataFrame:
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``pairs`` (keys ``a`` and ``b``) whose lines are similar, by all their shingles.
 
-    Texts travel to the pairs, not shingle sets, which are several times larger.
+    Where all shingle sets are small enough to be sent to every executor, each line is hashed
+    once.  Otherwise texts travel to the pairs, as the sets are several times larger.
     """
     ends = bounded_broadcast(checkpointed(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()),
                              BROADCAST_BANDS)
     texts = checkpointed(lines.join(ends, "key").groupBy("key").agg(F.first("line").alias("line"))
                          .select("key", folded(F.col("line")).alias("line")))
-    if (texts.agg(F.sum(F.octet_length("line"))).first()[0] or 0) <= BROADCAST_BYTES:
+    size = texts.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    hashed_once = size <= BROADCAST_TEXT_TO_HASH
+    if hashed_once:
+        texts = checkpointed(texts.select("key", shingle_hashes(F.col("line")).alias("line")))
+    if hashed_once or size <= BROADCAST_BYTES:
         texts = F.broadcast(texts)
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("of_a")), "a")
-            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("of_b")), "b")
-            .select(*pairs.columns, shingle_hashes(F.col("of_a")).alias("of_a"), shingle_hashes(F.col("of_b")).alias("of_b")))
+            .join(texts.select(F.col("key").alias("b"), F.col("line").alias("of_b")), "b"))
+    if not hashed_once:
+        both = both.select(*pairs.columns, shingle_hashes(F.col("of_a")).alias("of_a"), shingle_hashes(F.col("of_b")).alias("of_b"))
     n, m = F.size("of_a"), F.size("of_b")
+    both = both.where(F.least(n, m) >= SIMILARITY * F.greatest(n, m))
     counted = both.select(*pairs.columns, (n + m).alias("sizes"), F.size(F.array_intersect("of_a", "of_b")).alias("common"))
     return counted.where(F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select(*pairs.columns)
 
@@ -184,9 +193,9 @@ def _links_apart(lines: DataFrame, members: DataFrame, groups: DataFrame) -> Dat
     pairs = few.alias("a").join(few.alias("b"), apart).select(*_pair(F.col("a.key"), F.col("b.key")))
 
     common = checkpointed(rare.where(F.col("lines") > CROWD).select("key", "group").distinct())
-    sets = (lines.join(bounded_broadcast(common), "key").groupBy("key", "group").agg(F.first("line").alias("line"))
-            .select("key", "group", shingle_hashes(folded(F.col("line"))).alias("hashes")))
-    members = checkpointed(sets.select("key", "group", F.size("hashes").alias("n"), F.explode("hashes").alias("member")))
+    sets = checkpointed(lines.join(bounded_broadcast(common), "key").groupBy("key", "group").agg(F.first("line").alias("line"))
+                        .select("key", "group", shingle_hashes(folded(F.col("line"))).alias("hashes")))
+    members = sets.select("key", "group", F.size("hashes").alias("n"), F.explode("hashes").alias("member"))
     return _similar(checkpointed(pairs.unionAll(rarest_pairs(members, SIMILARITY)).distinct()), lines)
 
 

@@ -67,10 +67,14 @@ def rarest_pairs(members: DataFrame, similarity: float) -> DataFrame:
     So members that most sets have bring only those together that have little else.
     """
     often = members.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.col("sets").asc_nulls_first(), "member"))
-    early = F.col("place") <= F.col("n") - _share_of(F.col("n"), similarity) + 1
-    rare = checkpointed(members.join(often, "member", "left").withColumn("place", place)
-                        .where(F.col("sets").isNotNull() & early).select("member", "key", "group", "n", "place"))
+    each = Window.partitionBy("key")
+    # members of one set only come first in it, so that just the others need to travel to find their place
+    placed = members.select("key", "member").join(often, "member").select(
+        "key", "member", (F.row_number().over(each.orderBy("sets", "member")) - F.count("*").over(each)).alias("from_end"))
+    sizes = members.groupBy("key").agg(F.first("group").alias("group"), F.first("n").alias("n"))
+    place = F.col("n") + F.col("from_end")
+    early = place <= F.col("n") - _share_of(F.col("n"), similarity) + 1
+    rare = checkpointed(placed.join(sizes, "key").where(early).select("member", "key", "group", "n", place.alias("place")))
     n, m = F.col("x.n"), F.col("y.n")
     common = _share_of(n + m, similarity / (1 + similarity))
     apart = ((F.col("x.member") == F.col("y.member")) & (F.col("x.group") < F.col("y.group"))
