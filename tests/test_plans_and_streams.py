@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from ventwatch.functions import payload
 from ventwatch.operators import dashboard
 from ventwatch.plans import ingest_job, jobs
 from ventwatch.streaming import jobs as stream_jobs
@@ -25,6 +26,21 @@ def test_no_python_in_batch_plans(spark, sf001):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
 
 
+def test_payloads_are_parsed_once(spark, sf001):
+    for name in ("explode_metrics", "node_timeseries", "node_series_datapoints", "alarm_counts", "birth_schemas"):
+        plan = getattr(jobs, name)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson(") == 1, name
+
+
+def test_only_whole_objects_are_read(spark):
+    """Payloads made up for the test, most of them deliberately broken."""
+    whole = ['{"a": 1}', ' \n{"a": "}]"} \t', "{}", '{"metrics": [1, null, "x", {"name": 1}]}']
+    broken = ['{"a": 1} x', '{"a": 1}}', '{"a": 1}]', '{"a": 1}] x', '{"a": 1}, 2', '{"a": 1}{"b": 2}', "[{}]", "5", "", "null", None]
+    rows = spark.createDataFrame([(text,) for text in whole + broken], "payload string")
+    read = rows.select("payload", payload.strict_object(F.col("payload")).isNotNull().alias("ok")).collect()
+    assert {r.payload for r in read if r.ok} == set(whole)
+
+
 def test_time_range_prunes_days_and_topk(spark, sf001, scratch):
     sensor = jobs.sensor_data(spark, sf001, out=str(scratch / "sensor_plan"))
     ts = dashboard.sensor_timeseries(sensor, "room_temperature", "edge-gw-01",
