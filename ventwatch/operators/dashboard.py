@@ -138,14 +138,19 @@ def sensor_timeseries(sensor: DataFrame, metric_name: str, node_id: str | None =
 def node_timeseries(node_data: DataFrame, metric_name: str, node_id: str | None = None,
                     from_ms=None, to_ms=None, now=None) -> DataFrame:
     """One node metric over a range, oldest first, rows with a value only."""
+    return _oldest_first(_node_points(node_data, metric_name, node_id, from_ms, to_ms, now)).select(
+        "time_ms", "timestamp", "node_id", "metric_value", "msg_id", "pos")
+
+
+def _node_points(node_data: DataFrame, metric_name: str, node_id: str | None, from_ms, to_ms, now) -> DataFrame:
+    """The rows of :func:`node_timeseries` in any order."""
     lo, hi = resolve_range(from_ms, to_ms, now)
     rows = _time_window(node_data.where((F.col("metric_name") == metric_name)
                                         & F.col("metric_value").isNotNull()), lo, hi)
     if node_id:
         rows = rows.where(F.col("node_id") == node_id)
-    return (_oldest_first(rows)
-            .select(F.unix_millis("timestamp").alias("time_ms"), "timestamp", "node_id",
-                    "metric_value", "msg_id", "pos"))
+    return rows.select(F.unix_millis("timestamp").alias("time_ms"), "timestamp", "node_id",
+                       "metric_value", "msg_id", "pos")
 
 
 def series_label(metric_name: str, node_id: str | None = None, device_id: str | None = None) -> str:
@@ -185,7 +190,7 @@ def node_series_datapoints(spark: SparkSession, node_data: DataFrame, metric_nam
                            node_id: str | None = None, from_ms=None, to_ms=None,
                            now=None) -> DataFrame:
     """Pack :func:`node_timeseries` into one labelled dashboard series."""
-    rows = node_timeseries(node_data, metric_name, node_id, from_ms, to_ms, now)
+    rows = _node_points(node_data, metric_name, node_id, from_ms, to_ms, now)
     return pack_series(spark, rows, series_label(metric_name, node_id))
 
 
