@@ -86,6 +86,18 @@ def test_payload_fields(spark):
     assert out[3]["payload_ts"] == dt.datetime(2025, 6, 2) and out[3]["n_metrics"] == 2
 
 
+def test_metrics_decoded_as_rows_equal_those_of_decoded_messages(spark):
+    """Payloads made up for the test, some of them deliberately malformed."""
+    ms = [metric(f"m{i}", v) for i, v in enumerate([True, 7, 25.5, "x", [1], None, 2 ** 64, {"a": 1}])]
+    bodies = [payload(ms + [{"name": 5, "dataType": 3}, 4, None]), payload([]), payload(None), '{"metrics": 3}', "[]", None,
+              payload(ms, timestamp="soon"), payload(ms) + " x"]
+    routed = ingest.route_messages(messages(spark, [(i, ts(i), "g/s/NDATA/n", b) for i, b in enumerate(bodies)]))
+    rows, expected = ingest.decode_metrics(routed), ingest.explode_metrics(ingest.decode_payloads(routed))
+    assert rows.schema.simpleString() == expected.schema.simpleString()
+    assert sorted(map(repr, rows.collect())) == sorted(map(repr, expected.collect()))
+    assert rows.count() == 11 + 8
+
+
 def test_value_kinds_and_text(spark):
     values = [True, 7, 25.5, "x", [1], None, 18446744073709551615, {"a": 1}, 500.0]
     ms = [metric(f"m{i}", v) for i, v in enumerate(values)] + [{"name": 5, "dataType": 3}]
