@@ -32,6 +32,12 @@ def test_payloads_are_parsed_once(spark, sf001):
         assert plan.count("parseJson(") == 1, name
 
 
+def test_points_are_shuffled_before_they_are_sorted(spark, sf001):
+    """The sort's first pass would repeat the decode otherwise."""
+    plan = plan_text(jobs.node_timeseries(spark, sf001))
+    assert "rangepartitioning(timestamp" in plan and "hashpartitioning(timestamp" in plan
+
+
 def test_only_whole_objects_are_read(spark):
     """Payloads made up for the test, most of them deliberately broken."""
     whole = ['{"a": 1}', ' \n{"a": "}]"} \t', "{}", '{"metrics": [1, null, "x", {"name": 1}]}']

@@ -138,7 +138,10 @@ def sensor_timeseries(sensor: DataFrame, metric_name: str, node_id: str | None =
 def node_timeseries(node_data: DataFrame, metric_name: str, node_id: str | None = None,
                     from_ms=None, to_ms=None, now=None) -> DataFrame:
     """One node metric over a range, oldest first, rows with a value only."""
-    return _oldest_first(_node_points(node_data, metric_name, node_id, from_ms, to_ms, now)).select(
+    points = _node_points(node_data, metric_name, node_id, from_ms, to_ms, now)
+    # A sort reads its input twice, first to find ranges.  Dealt out before it, the points are
+    # read from the shuffle the second time, and messages are decoded once.
+    return _oldest_first(points.repartition("timestamp")).select(
         "time_ms", "timestamp", "node_id", "metric_value", "msg_id", "pos")
 
 
