@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ventwatch import schemas
+from ventwatch.functions import naming
 from ventwatch.operators import (dashboard, ingest, lifecycle, registers, rules, subscriptions,
                                  tagged)
 from ventwatch.plans import tagged_store
@@ -98,6 +99,12 @@ def test_metrics_decoded_as_rows_equal_those_of_decoded_messages(spark):
     assert rows.count() == 11 + 8
 
 
+def test_table_names_keep_only_ascii_letters(spark):
+    names = spark.createDataFrame([("Inputs/Fan Speed",), ("x/\u212aelvin\u0130\u00c9",), ("A/B/c",), ("",)], "n string")
+    got = [r[0] for r in names.select(naming.table_name(F.col("n"))).collect()]
+    assert got == ["fan_speed", "_elvin__", "b_c", ""]
+
+
 def test_value_kinds_and_text(spark):
     values = [True, 7, 25.5, "x", [1], None, 18446744073709551615, {"a": 1}, 500.0]
     ms = [metric(f"m{i}", v) for i, v in enumerate(values)] + [{"name": 5, "dataType": 3}]
