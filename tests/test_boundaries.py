@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ventwatch import schemas
 from ventwatch.functions import naming
-from ventwatch.operators import (dashboard, ingest, lifecycle, registers, rules, subscriptions,
+from ventwatch.operators import (dashboard, ingest, lifecycle, quality, registers, rules, subscriptions,
                                  tagged)
 from ventwatch.plans import tagged_store
 from ventwatch.plans.ingest_job import IngestFrames
@@ -105,6 +105,13 @@ def test_table_names_keep_only_ascii_letters(spark):
     assert got == ["fan_speed", "_elvin__", "b_c", ""]
 
 
+def test_distinct_devices_are_counted_exactly(spark):
+    sensor = spark.range(3000).selectExpr("date'2025-06-02' as day", "'n' as node_id", "concat('d', id) as device_id")
+    sensor = sensor.unionAll(sensor).unionAll(spark.sql("select date'2025-06-02', 'quiet', ''"))
+    got = {r["node_id"]: r["devices"] for r in quality.approx_distinct_devices_daily(sensor).collect()}
+    assert got == {"n": 3000, "quiet": 0}
+
+
 def test_value_kinds_and_text(spark):
     values = [True, 7, 25.5, "x", [1], None, 18446744073709551615, {"a": 1}, 500.0]
     ms = [metric(f"m{i}", v) for i, v in enumerate(values)] + [{"name": 5, "dataType": 3}]

@@ -52,11 +52,15 @@ def reject_reason_counts(rejects: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rejects")))
 
 
-def approx_distinct_devices_daily(sensor: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
-    """Estimated distinct non-empty devices per (day, node) with sensor_data."""
-    device = F.when(F.col("device_id") != "", F.col("device_id"))
-    return (sensor.groupBy("day", "node_id")
-            .agg(F.approx_count_distinct(device, rsd).alias("devices")))
+def approx_distinct_devices_daily(sensor: DataFrame) -> DataFrame:
+    """Distinct non-empty devices per (day, node) with sensor_data.
+
+    A node has few devices, so naming each once takes far less memory than a sketch of
+    its own (13 KB) for every node and day, and gives the exact number.
+    """
+    device = F.when(F.col("device_id") != "", F.col("device_id")).alias("device")
+    return (sensor.select("day", "node_id", device).distinct()
+            .groupBy("day", "node_id").agg(F.count("device").alias("devices")))
 
 
 def approx_active_nodes_hourly(routed: DataFrame, rsd: float = SKETCH_RSD) -> DataFrame:
