@@ -6,12 +6,14 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ventwatch.llm import licenses, lines, links, mixing, quality, simhash
+from ventwatch.session import stage
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, toxicity string"
 
@@ -199,6 +201,31 @@ def test_line_bands_find_nearly_all_similar_lines(spark):
     assert lines.line_groups(frame, signed).count() >= 0.98 * 2 * similar > 400
 
 
+def test_lines_are_compared_by_all_their_shingles():
+    """Texts of any length and script, short ones filled up, against sets of their shingles."""
+    rng = random.Random(12)
+    texts = [words(rng, rng.randint(1, 40)) for _ in range(60)] + ["ab   ", "版权所有 ", "a" * 300, "😀 one two three"]
+    pairs = [(t, t[:cut] + new + t[cut + 1:]) for t in texts for cut, new in ((2, "z"), (len(t) // 2, "é"), (len(t), ""))]
+    one, other = (pa.array([p[i].encode("utf-32-be") for p in pairs], pa.large_binary()) for i in (0, 1))
+    sets = [[{t[i:i + 5] for i in range(len(t) - 4)} for t in pair] for pair in pairs]
+    want = [len(a & b) >= 0.8 * len(a | b) for a, b in sets]
+    assert lines.similar_texts(one, other).tolist() == want and 60 < sum(want) < len(want)
+    assert lines.similar_texts(one[7:], other[7:]).tolist() == want[7:]
+
+
+def test_checkpoints_leave_no_shuffle_files(spark):
+    def files():
+        root = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {f.getName() for f in (root.apply(i) for i in range(root.size())) if f.getName().startswith("shuffle_")}
+
+    frame = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    assert len(frame.collect()) == 7
+    before = files()
+    kept = links.checkpointed(frame), stage(frame, spark, "counts")
+    assert files() <= before
+    assert [len(df.collect()) for df in (*kept, frame)] == [7, 7, 7]
+
+
 def test_crowded_bands_lose_no_similar_lines(spark):
     """Many variants that are similar to one line only, not to each other."""
     rng = random.Random(8)
