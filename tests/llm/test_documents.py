@@ -201,6 +201,15 @@ def test_line_bands_find_nearly_all_similar_lines(spark):
     assert lines.line_groups(frame, signed).count() >= 0.98 * 2 * similar > 400
 
 
+def test_bands_are_looked_for_in_parts_of_like_size(spark):
+    """All parts together hold every band of a line once, so that only one part is on disk at a time."""
+    rng = random.Random(9)
+    frame = spark.createDataFrame([(words(rng, 30),) for _ in range(200)], "line string").withColumn("key", F.xxhash64("line"))
+    signed = signed_lines(frame).localCheckpoint()
+    sizes = [lines._bands(signed, part).count() for part in range(lines.PARTS)]
+    assert sum(sizes) == 200 * (lines.MINIMA - lines.RUN + 1) and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_lines_are_compared_by_all_their_shingles():
     """Texts of any length and script, short ones filled up, against sets of their shingles."""
     rng = random.Random(12)
